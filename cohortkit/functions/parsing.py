@@ -11,20 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted day text: four-digit year, month and day in one or two digits, then optionally a
-# space or 'T' followed by anything (a time of day, a zone ...). (?s) lets the tail hold newlines.
-DAY_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?\z"
+# space or 'T' followed by anything (a time of day, a zone ...). The day part is the text before
+# the first space or 'T'; it must have this shape and be a real calendar day.
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DAY_FORMAT = "yyyy-M-d"
 
 # Accepted number text after trimming: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Words such as 'NaN' or 'Infinity' are not numbers here.
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space (space, tab, line breaks, form feed, vertical tab).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of ids and values: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove white space at both ends (Spark's ``trim`` removes only the space character)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove white space at both ends (Spark's one-argument ``trim`` removes only spaces)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
@@ -35,21 +38,13 @@ def is_blank(col: Column) -> Column:
 def parse_day(col: Column) -> Column:
     """Parse day text into a DATE, or null when the text is not a real calendar day.
 
-    Month 1-12 and a day that exists in that month (leap years included) are required, so
-    '2014-02-30' and '2014-13-01' give null instead of rolling over. The guards keep
-    ``make_date`` from ever seeing an invalid month, so nothing raises under ANSI mode.
+    The strict date parser rejects '2014-02-30' and '2014-13-01' instead of rolling them over,
+    and ``try_to_date`` returns null rather than raising, so bad rows can be set aside. One
+    split, one shape check and one parse per row keep the expression cheap in the hot scan.
     """
-    year = F.regexp_extract(col, DAY_PATTERN, 1)
-    month = F.regexp_extract(col, DAY_PATTERN, 2)
-    day = F.regexp_extract(col, DAY_PATTERN, 3)
-    matched = col.rlike(DAY_PATTERN)
-    y = F.when(matched, year.cast("int"))
-    m = F.when(matched, month.cast("int"))
-    d = F.when(matched, day.cast("int"))
-    month_ok = matched & (y >= 1) & m.between(1, 12)
-    first = F.when(month_ok, F.make_date(y, m, F.lit(1)))
-    day_ok = month_ok & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(day_ok, F.date_add(first, d - 1))
+    head = F.split(col, "[ T]", 2).getItem(0)
+    shaped = head.rlike(DAY_SHAPE) & ~head.startswith("0000")
+    return F.when(shaped, F.try_to_date(head, DAY_FORMAT))
 
 
 def is_number(col: Column) -> Column:

@@ -21,6 +21,11 @@ from cohortkit.operators import vectors as ve
 from cohortkit.plans import build as bd
 from cohortkit.sources import tables as tb
 from cohortkit.sources.libsvm import write_libsvm
+from cohortkit.operators import metrics as me
+from cohortkit.operators import models as mo
+from cohortkit.operators import scaling as sc
+from cohortkit.plans import evaluate as ev
+from cohortkit.sources.libsvm import parse_libsvm
 from cohortkit.workspace import run_dir
 
 WINDOW_DAYS = 2000
@@ -257,3 +262,109 @@ def cohort_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.lab_code_profile(ty.event_status(tb.raw_events(spark, data_dir)))
+
+
+# --- stored vectors and learning ------------------------------------------------------------
+
+
+LINE_KEYS = ["file_path", "line_no"]
+
+
+def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored LibSVM lines parsed into sparse vectors of one inferred width."""
+    return parse_libsvm(tb.libsvm_lines(spark, data_dir))
+
+
+def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    vectors = read_libsvm(spark, data_dir)
+    width = vectors.agg(F.max("num_features")).first()[0] or 0
+    return vectors, int(width)
+
+
+def libsvm_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.feature_stats(read_libsvm(spark, data_dir)).where(F.col("nonzero_rows") > 0)
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = read_libsvm(spark, data_dir)
+    return sc.scale_by_std(vectors.select(*LINE_KEYS, "label", "indices", "values"), sc.feature_stats(vectors))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.hash_split(read_libsvm(spark, data_dir), sc.line_key()).select(*LINE_KEYS, "bucket", "is_train")
+
+
+def _prepared(spark: SparkSession, data_dir: str, scale_on: str = "all") -> ev.Prepared:
+    vectors, width = _stored(spark, data_dir)
+    return ev.prepare(vectors, LINE_KEYS, sc.line_key(), width, scale_on)
+
+
+def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prepared(spark, data_dir)
+    model = mo.fit("SVM", prep.train())
+    return mo.weights_frame(spark, model.coefficients.toArray())
+
+
+def svm_sgd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prepared(spark, data_dir)
+    weights, steps = mo.svm_sgd(prep.train(), prep.width)
+    return mo.weights_frame(spark, weights, {"steps": steps})
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prepared(spark, data_dir)
+    model = mo.fit("LR", prep.train())
+    return mo.weights_frame(spark, model.coefficients.toArray())
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prepared(spark, data_dir)
+    return mo.tree_summary(spark, mo.fit("DT", prep.train()))
+
+
+def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, _ = ev.score_models(_prepared(spark, data_dir))
+    return scores
+
+
+def evaluate_model(spark: SparkSession, data_dir: str, model: str = "LR") -> DataFrame:
+    """Stage two for one model; ROC points are written next to the run's other outputs."""
+    mo.check_model(model)
+    prep = _prepared(spark, data_dir)
+    return ev.evaluate(prep, [model], run_dir(spark, "roc"), captions=False)
+
+
+def evaluate_model_train_scaler(spark: SparkSession, data_dir: str, model: str = "LR") -> DataFrame:
+    mo.check_model(model)
+    prep = _prepared(spark, data_dir, scale_on="train")
+    return ev.evaluate(prep, [model], run_dir(spark, "roc"), captions=False)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.evaluate(_prepared(spark, data_dir), mo.MODELS, run_dir(spark, "roc"))
+
+
+def build_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage three: build vectors from the raw tables, then compare the three models on them."""
+    out = run_dir(spark, "build_and_evaluate")
+    built = bd.build_features(spark, tb.raw_events(spark, data_dir), tb.raw_outcomes(spark, data_dir), out)
+    prep = ev.prepare(built.vectors, ["subject_id"], F.col("subject_id"), built.vocabulary_rows)
+    return ev.evaluate(prep, mo.MODELS, f"{out}/roc")
+
+
+# --- stored hold-out scores -----------------------------------------------------------------
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return me.roc_points(tb.holdout_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return me.roc_auc(tb.holdout_scores(spark, data_dir))
+
+
+def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return me.binned_roc_auc(tb.holdout_scores(spark, data_dir))
+
+
+def auc_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return me.auc_captions(me.roc_auc(tb.holdout_scores(spark, data_dir)))
