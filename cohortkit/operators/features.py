@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.cohort import FAMILIES, family_of
+from cohortkit.operators.skew import hot_keys, salted_join
 
 # Events per task a hot subject is split into; subjects above it get ceil(rows / this) salts.
 ROWS_PER_SALT = 1_000_000
@@ -39,12 +40,7 @@ def routed_events(events: DataFrame, families=FAMILIES) -> DataFrame:
 
 def hot_subjects(activity: DataFrame, rows_per_salt: int = ROWS_PER_SALT, max_hot: int = MAX_HOT_SUBJECTS) -> DataFrame:
     """Subjects with more than ``rows_per_salt`` events and their salt count (top ``max_hot``)."""
-    return (
-        activity.where(F.col("event_rows") > rows_per_salt)
-        .orderBy(F.col("event_rows").desc(), F.col("subject_id"))
-        .limit(max_hot)
-        .select("subject_id", F.ceil(F.col("event_rows") / F.lit(rows_per_salt)).cast("int").alias("salts"))
-    )
+    return hot_keys(activity, "subject_id", "event_rows", rows_per_salt, max_hot)
 
 
 def in_window(index_col: str = "index_date", date_col: str = "event_date", window_days: int = 2000):
@@ -58,16 +54,8 @@ def join_index(routed: DataFrame, index: DataFrame, hot: DataFrame | None) -> Da
     With a ``hot`` list (subject_id, salts), a hot subject's events are spread over ``salts``
     join keys by a hash of the row, and its index row is repeated once per salt value.
     """
-    index = index.select("subject_id", "index_date")
-    if hot is None:
-        return routed.join(index, "subject_id")
-    hot = F.broadcast(hot)
-    salts = F.coalesce(F.col("salts"), F.lit(1))
-    salt = F.pmod(F.xxhash64("code", "event_date", "value"), salts).cast("int")
-    ev = routed.join(hot, "subject_id", "left").withColumn("salt", salt).drop("salts")
-    ix = index.join(hot, "subject_id", "left") \
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-    return ev.join(ix, ["subject_id", "salt"]).drop("salt")
+    return salted_join(routed, index.select("subject_id", "index_date"), "subject_id", hot,
+                       ["code", "event_date", "value"])
 
 
 def window_join(routed: DataFrame, index: DataFrame, hot: DataFrame | None, window_days: int = 2000) -> DataFrame:

@@ -26,6 +26,8 @@ from cohortkit.operators import models as mo
 from cohortkit.operators import scaling as sc
 from cohortkit.plans import evaluate as ev
 from cohortkit.sources.libsvm import parse_libsvm
+from cohortkit.sources import landing as ld
+from cohortkit.streaming import jobs as sj
 from cohortkit.workspace import run_dir
 
 WINDOW_DAYS = 2000
@@ -368,3 +370,36 @@ def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     return me.auc_captions(me.roc_auc(tb.holdout_scores(spark, data_dir)))
+
+
+# --- landing files --------------------------------------------------------------------------
+
+def csv_view_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.view_names(tb.landing_lines(spark, data_dir))
+
+
+def parse_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse landing lines; rejected files and lines are written to a quarantine folder."""
+    parsed = ld.parse_landing(tb.landing_lines(spark, data_dir))
+    out = run_dir(spark, "landing_quarantine")
+    parsed.rejected_files.write.mode("overwrite").parquet(f"{out}/files")
+    parsed.rejected_lines.write.mode("overwrite").parquet(f"{out}/lines")
+    return parsed.rows
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.stream_event_typing(spark, data_dir, run_dir(spark, "stream_load_events"))
+
+
+def stream_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.stream_outcome_upsert(spark, data_dir, run_dir(spark, "stream_outcome_upsert"))
+
+
+def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.stream_feature_refresh(spark, data_dir, run_dir(spark, "stream_feature_refresh"))
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sj.stream_landing_ingest(spark, data_dir, run_dir(spark, "stream_landing_ingest"))
