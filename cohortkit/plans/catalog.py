@@ -26,6 +26,7 @@ from cohortkit.operators import models as mo
 from cohortkit.operators import scaling as sc
 from cohortkit.plans import evaluate as ev
 from cohortkit.sources.libsvm import parse_libsvm
+from cohortkit.sources import csv as cv
 from cohortkit.sources import landing as ld
 from cohortkit.streaming import jobs as sj
 from cohortkit.workspace import run_dir
@@ -403,3 +404,53 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.stream_landing_ingest(spark, data_dir, run_dir(spark, "stream_landing_ingest"))
+
+
+# --- stages as one entry point ---------------------------------------------------------------
+
+def _has_csv_input(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/events.csv")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def raw_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Raw event and outcome rows of an input folder: CSV files (``events.csv``,
+    ``mortality_events.csv``) when present, else the Parquet tables."""
+    if _has_csv_input(spark, input_dir):
+        return cv.raw_event_csv(spark, input_dir), cv.raw_outcome_csv(spark, input_dir)
+    return tb.raw_events(spark, input_dir), tb.raw_outcomes(spark, input_dir)
+
+
+def read_feature_folder(spark: SparkSession, feature_dir: str) -> DataFrame:
+    """LibSVM part files of a feature folder as vectors (file_path, line_no, label, ...).
+
+    Text files carry no line numbers, so ``line_no`` is a hash of the line's text: the key is
+    stable across layouts, and identical lines fall on the same side of a split.
+    """
+    lines = spark.read.text(feature_dir).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.xxhash64("value").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    return parse_libsvm(lines)
+
+
+def run_stage(spark: SparkSession, input_dir: str, feature_dir: str | None = None, stage: int = 3) -> DataFrame:
+    """Run stage 1 (build features into ``feature_dir``), 2 (evaluate the three models on the
+    LibSVM files in ``feature_dir``) or 3 (both, the models keyed on subject ids)."""
+    if stage not in (1, 2, 3):
+        raise ValueError(f"unknown stage {stage!r}; expected 1, 2 or 3")
+    out = run_dir(spark, f"stage{stage}")
+    feature_dir = feature_dir or f"{out}/features_libsvm"
+    if stage == 2:
+        vectors = read_feature_folder(spark, feature_dir)
+        width = int(vectors.agg(F.max("num_features")).first()[0] or 0)
+        prep = ev.prepare(vectors, LINE_KEYS, sc.line_key(), width)
+        return ev.evaluate(prep, mo.MODELS, f"{out}/roc")
+    raw_ev, raw_oc = raw_inputs(spark, input_dir)
+    built = bd.build_features(spark, raw_ev, raw_oc, out, libsvm_dir=feature_dir)
+    if stage == 1:
+        return built.vectors
+    prep = ev.prepare(built.vectors, ["subject_id"], F.col("subject_id"), built.vocabulary_rows)
+    return ev.evaluate(prep, mo.MODELS, f"{out}/roc")

@@ -273,3 +273,17 @@ SELECT DISTINCT file_path,
        CASE WHEN regexp_matches(file_path, '(\w+)(\.csv)?$') THEN regexp_extract(file_path, '(\w+)(\.csv)?$', 1)
             ELSE file_path END AS view_name
 FROM landing_lines"""
+
+AUC_CAPTIONS_SQL = ROC_AUC_SQL.replace(
+    "SELECT s.model, sum(coalesce(s.area, 0.0)) AS auc, any_value(t.p) AS positives, any_value(t.n) AS negatives",
+    "SELECT s.model, sum(coalesce(s.area, 0.0)) AS auc, "
+    "printf('%s: %.3f', s.model, round(sum(coalesce(s.area, 0.0)), 3)) AS caption",
+)
+
+# --- streaming results once the whole table has been consumed ------------------------------
+
+STREAM_LOAD_EVENTS_SQL = _q("SELECT subject_id, code, description, event_date, value, ingested_at FROM events")
+STREAM_OUTCOME_UPSERT_SQL = _q("""
+SELECT subject_id, max(label) AS label, min(CASE WHEN label = 1.0 THEN outcome_date END) AS outcome_date,
+       count(*) AS outcome_rows
+FROM outcomes GROUP BY subject_id""")
