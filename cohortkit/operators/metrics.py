@@ -34,8 +34,12 @@ def _bucketize(df: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
     """Add ``bucket`` (ascending with score) per model from its quantile bounds."""
     parts = []
     for model, cuts in bounds.items():
-        splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+        inner = sorted(set(c for c in cuts if c is not None))
         part = df.where(F.col("model") == model)
+        if not inner:
+            parts.append(part.withColumn("bucket", F.lit(0.0)))
+            continue
+        splits = [float("-inf")] + inner + [float("inf")]
         parts.append(Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(part))
     out = parts[0]
     for p in parts[1:]:
@@ -45,9 +49,11 @@ def _bucketize(df: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
 
 def _quantile_bounds(df: DataFrame, count: int) -> dict[str, list[float]]:
     """Approximate quantile cuts of ``score`` per model (count - 1 values per model)."""
+    if count <= 1:
+        return {r["model"]: [] for r in df.select("model").distinct().collect()}
     probs = [i / count for i in range(1, count)]
     rows = df.groupBy("model").agg(F.percentile_approx("score", probs, 10 * count).alias("q")).collect()
-    return {r["model"]: list(r["q"]) for r in rows}
+    return {r["model"]: list(r["q"] or []) for r in rows}
 
 
 def _curve(scores: DataFrame, ranges: int):
