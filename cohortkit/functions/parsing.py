@@ -39,10 +39,10 @@ def parse_day(col: Column) -> Column:
     """Parse day text into a DATE, or null when the text is not a real calendar day.
 
     The strict date parser rejects '2014-02-30' and '2014-13-01' instead of rolling them over,
-    and ``try_to_date`` returns null rather than raising, so bad rows can be set aside. One
-    split, one shape check and one parse per row keep the expression cheap in the hot scan.
+    and ``try_to_date`` returns null rather than raising, so bad rows can be set aside. Two
+    plain splits, one shape check and one parse per row keep the expression cheap in the scan.
     """
-    head = F.split(col, "[ T]", 2).getItem(0)
+    head = F.substring_index(F.substring_index(col, " ", 1), "T", 1)
     shaped = head.rlike(DAY_SHAPE) & ~head.startswith("0000")
     return F.when(shaped, F.try_to_date(head, DAY_FORMAT))
 

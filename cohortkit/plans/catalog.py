@@ -9,6 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +46,15 @@ class Study:
         self.raw_outcomes = tb.raw_outcomes(spark, data_dir)
         self.events = ty.type_events(self.raw_events)
         self.outcomes = ty.type_outcomes(self.raw_outcomes)
+        self._index: dict[int, DataFrame] = {}
 
     def index(self, gap_days: int = 0) -> DataFrame:
-        """subject_id, index_date, event_rows."""
-        return co.index_dates_from(co.subject_activity(self.events), self.outcomes, gap_days)
+        """subject_id, index_date, event_rows; computed once per job (one row per subject),
+        because both the hot-subject list and the window join read it."""
+        if gap_days not in self._index:
+            self._index[gap_days] = co.index_dates_from(
+                co.subject_activity(self.events), self.outcomes, gap_days).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._index[gap_days]
 
     def features(self, gap_days: int = 0) -> DataFrame:
         """subject_id, family, feature, value."""

@@ -29,6 +29,12 @@ def csv_view(spark: SparkSession, path: str, view: str | None = None) -> DataFra
         .option("inferSchema", False)
         .option("multiLine", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty field reads as null and a quoted empty field ("") as ''. Spark maps
+        # any field equal to nullValue to null, so nullValue is set to a control character that
+        # text fields do not contain, leaving quoted empty fields as empty strings.
+        .option("nullValue", "\u0001")
         .csv(path)
     )
     df.createOrReplaceTempView(view or default_view_name(path))
