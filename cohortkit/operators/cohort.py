@@ -70,9 +70,11 @@ def event_subjects(events: DataFrame) -> DataFrame:
 
 def outcome_free_subjects(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Subjects with events but no outcome row of any label, labelled 0.0 with a null date."""
+    # Both sides are deduplicated first (partial aggregation), so a subject with very many
+    # event or outcome rows contributes one row to the anti join.
     return (
         event_subjects(events)
-        .join(outcomes.select("subject_id"), "subject_id", "left_anti")
+        .join(outcomes.select("subject_id").distinct(), "subject_id", "left_anti")
         .select("subject_id", F.lit(0.0).alias("label"), F.lit(None).cast("date").alias("outcome_date"))
     )
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.parsing import strip_space
+from cohortkit.functions.parsing import NUMBER_PATTERN, strip_space
 
-# A feature token: a positive 1-based index, a colon and a value.
-_TOKEN = r"^[0-9]+:[^:]+$"
+# A feature token: a 1-based index, a colon and a decimal number.
+_TOKEN = r"^[1-9][0-9]*:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
 def libsvm_text(vectors: DataFrame) -> DataFrame:
@@ -51,7 +51,10 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     parsed = lines.where(text != F.lit("")).select(
         "file_path",
         "line_no",
-        tokens.getItem(0).cast("double").alias("label"),
+        F.when(tokens.getItem(0).rlike(NUMBER_PATTERN), tokens.getItem(0).cast("double"))
+        .otherwise(F.raise_error(F.concat(F.lit("malformed LibSVM label: "), tokens.getItem(0))).cast("double"))
+        .alias("label"),
+        # A line with only a label has one token, so the slice of feature tokens is empty.
         F.transform(
             F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(1))),
             lambda t: F.when(
@@ -64,10 +67,7 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
                 "struct<index:int,value:double>"
             )),
         ).alias("entries"),
-    ).withColumn(
-        "entries", F.when(F.size("entries") > 0, F.col("entries")).otherwise(F.array().cast("array<struct<index:int,value:double>>"))
     )
-    # A line with only a label has one token, so slice(tokens, 2, 1) is empty.
     width = parsed.agg(
         F.coalesce(F.max(F.array_max(F.col("entries.index"))) + 1, F.lit(0)).cast("int").alias("num_features")
     )

@@ -101,3 +101,21 @@ def test_scaler(spark):
     assert scaled[0] == pytest.approx({0: 0.5})
     assert scaled[1] == pytest.approx({0: 1.5, 2: 1.7320508})
     assert scaled[2] == pytest.approx({0: 2.5})
+
+
+@pytest.mark.parametrize("line", ["1.0 3:x", "yes 1:2.0", "0.0 0:1.0", "1.0 2"])
+def test_malformed_libsvm_line_fails_the_job(spark, line):
+    from cohortkit.sources.libsvm import parse_libsvm
+
+    df = spark.createDataFrame([("f", 1, line)], "file_path string, line_no bigint, line string")
+    with pytest.raises(Exception, match="malformed LibSVM"):
+        parse_libsvm(df).collect()
+
+
+def test_libsvm_parse_skips_blank_lines_and_zeros(spark):
+    from cohortkit.sources.libsvm import parse_libsvm
+
+    rows = [("f", 1, " 1.0 2:0.5 5:0 7:1e-3 "), ("f", 2, "   "), ("f", 3, "0.0")]
+    got = {r.line_no: (r.label, r.num_features, r.indices, r.values) for r in parse_libsvm(
+        spark.createDataFrame(rows, "file_path string, line_no bigint, line string")).collect()}
+    assert got == {1: (1.0, 7, [1, 6], [0.5, 0.001]), 3: (0.0, 7, [], [])}
