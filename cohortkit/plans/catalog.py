@@ -310,7 +310,7 @@ def _prepared(spark: SparkSession, data_dir: str, scale_on: str = "all") -> ev.P
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
-    model = mo.fit("SVM", prep.train())
+    model = mo.fit("SVM", prep.train(), prep.width)
     return mo.weights_frame(spark, model.coefficients.toArray())
 
 

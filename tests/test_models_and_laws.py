@@ -62,11 +62,26 @@ def test_logistic_regression_reaches_its_minimum(spark, prepared):
 
 def test_linear_svm_objective_is_near_its_minimum(spark, prepared):
     train = prepared.train()
-    w = mo.fit("SVM", train).coefficients.toArray()
+    w, rounds, gap = mo.linear_svm_fit(train, prepared.width)
     fitted = mo.svm_objective(train, w)
-    sgd_w, _ = mo.svm_sgd(train.select("label", "indices", "values"), prepared.width, iterations=1000, tol=0.0)
-    assert fitted <= mo.svm_objective(train, sgd_w)
-    assert fitted <= mo.svm_objective(train, np.zeros(prepared.width))
+    # The duality gap bounds the distance to the minimum from above.
+    assert gap <= 1e-4 and rounds <= 1000
+    tighter, _, tight_gap = mo.linear_svm_fit(train, prepared.width, gap_tol=1e-7)
+    assert tight_gap <= 1e-7 * 10
+    assert fitted <= mo.svm_objective(train, tighter) * (1 + 1e-3)
+    sgd_w, _ = mo.svm_sgd(train.select("label", "indices", "values"), prepared.width)
+    assert fitted < mo.svm_objective(train, sgd_w)
+    # The same fit on more partitions reaches the same minimum.
+    w4, _, _ = mo.linear_svm_fit(train.repartition(4), prepared.width)
+    assert mo.svm_objective(train, w4) == pytest.approx(fitted, rel=2e-4)
+
+
+def test_svm_margins_are_dot_products(spark, prepared):
+    rows = prepared.test().select("label", "indices", "values").limit(20)
+    w = np.linspace(-1, 1, prepared.width)
+    got = [r.score for r in mo.linear_margins(rows, w).collect()]
+    want = [float(np.dot(w[r.indices], r.values)) for r in rows.collect()]
+    assert got == pytest.approx(want)
 
 
 def test_tree_area_is_balanced_accuracy(spark, prepared):
