@@ -3,7 +3,7 @@
 Vectors are rows of ``indices`` and ``values`` arrays. Statistics treat absent entries as zeros
 over all ``n`` vectors. The per-position tables have at most one row per vector position (the
 model width), so they are broadcast; the vectors themselves are never regrouped: scaling is an
-array ``transform`` with a map lookup, row by row.
+array ``transform`` with an indexed lookup into a dense per-position array, row by row.
 """
 
 from __future__ import annotations
@@ -49,21 +49,33 @@ def feature_stats(vectors: DataFrame) -> DataFrame:
     )
 
 
-def std_lookup(stats: DataFrame) -> DataFrame:
-    """One row holding a map from feature_index to std, for a broadcast lookup."""
-    return stats.agg(F.map_from_entries(F.collect_list(F.struct("feature_index", "std"))).alias("std_by_index"))
+def std_lookup(stats: DataFrame, width: int | None = None) -> DataFrame:
+    """One row holding ``std_by_index``: the std of every position 0..width-1 as a dense array
+    (0 for positions without entries), so a lookup is an O(1) array access.
+
+    The array has one element per vector position (the model width), built from a distributed
+    range joined to the statistics.
+    """
+    spark = stats.sparkSession
+    if width is None:
+        top = stats.agg(F.max("feature_index")).first()[0]
+        width = 0 if top is None else int(top) + 1
+    dense = spark.range(width).select(F.col("id").cast("int").alias("feature_index")) \
+        .join(stats.select("feature_index", "std"), "feature_index", "left")
+    entries = F.array_sort(F.collect_list(F.struct("feature_index", F.coalesce("std", F.lit(0.0)).alias("std"))))
+    return dense.agg(entries.alias("s")).select(F.col("s.std").alias("std_by_index"))
 
 
-def scale_by_std(vectors: DataFrame, stats: DataFrame) -> DataFrame:
+def scale_by_std(vectors: DataFrame, stats: DataFrame, width: int | None = None) -> DataFrame:
     """Divide every entry by its position's std (0 where std is 0) and drop entries that are 0.
 
     Keeps every other column of ``vectors``; indices stay ascending.
     """
-    lookup = F.broadcast(std_lookup(stats))
+    lookup = F.broadcast(std_lookup(stats, width))
     others = [c for c in vectors.columns if c not in ("indices", "values")]
 
     def scaled(e: Column) -> Column:
-        sd = F.element_at(F.col("std_by_index"), e["indices"])
+        sd = F.element_at(F.col("std_by_index"), e["indices"] + 1)
         return F.when(sd > 0, e["values"] / sd).otherwise(F.lit(0.0))
 
     pairs = F.transform(

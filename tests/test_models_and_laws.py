@@ -72,7 +72,7 @@ def test_linear_svm_objective_is_near_its_minimum(spark, prepared):
     sgd_w, _ = mo.svm_sgd(train.select("label", "indices", "values"), prepared.width)
     assert fitted < mo.svm_objective(train, sgd_w)
     # The same fit on more partitions reaches the same minimum.
-    w4, _, _ = mo.linear_svm_fit(train.repartition(4), prepared.width)
+    w4, _, _ = mo.linear_svm_fit(train.repartition(4), prepared.width, rows_per_partition=50)
     assert mo.svm_objective(train, w4) == pytest.approx(fitted, rel=2e-4)
 
 
@@ -126,3 +126,20 @@ def test_features_ignore_a_shift_of_all_dates(spark, sf001):
     s.outcomes = s.outcomes.withColumn("outcome_date", F.date_add("outcome_date", shift))
     s._index = {}
     assert_same_rows(rows_of(s.features().select("subject_id", "feature", "value")), base, "shifted")
+
+
+def test_scale_features_matches_numpy(spark, sf001):
+    vectors = c.read_libsvm(spark, sf001).collect()
+    width = vectors[0].num_features
+    x, _ = _dense(vectors, width)
+    std = x.std(axis=0, ddof=1)
+    want = {}
+    for r, row in zip(vectors, x):
+        scaled = np.where(std > 0, row / np.where(std > 0, std, 1.0), 0.0)
+        nz = np.nonzero(scaled)[0]
+        want[(r.file_path, r.line_no)] = (list(nz), list(scaled[nz]))
+    got = {(r.file_path, r.line_no): (r.indices, r.values) for r in c.scale_features(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (idx, vals) in want.items():
+        assert got[key][0] == idx
+        np.testing.assert_allclose(got[key][1], vals, rtol=1e-9)
