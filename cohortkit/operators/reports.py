@@ -195,3 +195,28 @@ def lab_code_profile(event_status_rows: DataFrame, lab_prefix: str = "LAB") -> D
         F.max(measured).alias("max_value"),
         F.avg(measured).alias("mean_value"),
     )
+
+
+def window_sensitivity(events: DataFrame, index: DataFrame, hot: DataFrame | None = None,
+                       windows=(365, 730, 2000)) -> DataFrame:
+    """How the window length changes what the study keeps: window_days, in_window_events,
+    feature_rows, vectors.
+
+    One salted join of the routed events with the index dates serves every window. A
+    (subject, code) pair is a feature for window W when its nearest earlier event lies at most
+    W days before the index date, and a subject gets a vector when any of its pairs does, so
+    each count is a conditional count over one aggregate.
+    """
+    joined = fe.join_index(fe.routed_events(events), index, hot)
+    d = F.datediff(F.col("index_date"), F.col("event_date"))
+    before = joined.select("subject_id", "code", d.alias("d")).where(F.col("d") >= 1)
+    nearest = before.groupBy("subject_id", "code").agg(F.min("d").alias("nearest"))
+    per_subject = nearest.groupBy("subject_id").agg(F.min("nearest").alias("nearest"))
+    ev = before.agg(*[F.count_if(F.col("d") <= w).alias(f"e{w}") for w in windows])
+    ft = nearest.agg(*[F.count_if(F.col("nearest") <= w).alias(f"f{w}") for w in windows])
+    vc = per_subject.agg(*[F.count_if(F.col("nearest") <= w).alias(f"v{w}") for w in windows])
+    wide = ev.crossJoin(ft).crossJoin(vc)
+    rows = ", ".join(f"{w}, CAST(e{w} AS BIGINT), CAST(f{w} AS BIGINT), CAST(v{w} AS BIGINT)" for w in windows)
+    return wide.selectExpr(
+        f"stack({len(windows)}, {rows}) AS (window_days, in_window_events, feature_rows, vectors)"
+    ).withColumn("window_days", F.col("window_days").cast("int"))

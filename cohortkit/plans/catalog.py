@@ -460,3 +460,10 @@ def run_stage(spark: SparkSession, input_dir: str, feature_dir: str | None = Non
         return built.vectors
     prep = ev.prepare(built.vectors, ["subject_id"], F.col("subject_id"), built.vocabulary_rows)
     return ev.evaluate(prep, mo.MODELS, f"{out}/roc")
+
+
+def window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, features and vectors kept with 365-, 730- and 2000-day windows."""
+    s = Study(spark, data_dir)
+    index = s.index()
+    return rp.window_sensitivity(s.events, index, fe.hot_subjects(index))

@@ -287,3 +287,14 @@ STREAM_OUTCOME_UPSERT_SQL = _q("""
 SELECT subject_id, max(label) AS label, min(CASE WHEN label = 1.0 THEN outcome_date END) AS outcome_date,
        count(*) AS outcome_rows
 FROM outcomes GROUP BY subject_id""")
+
+WINDOW_SENSITIVITY_SQL = _q("""
+, before AS (SELECT r.subject_id, r.code, i.index_date - r.event_date AS d
+             FROM routed r JOIN idx i ON r.subject_id = i.subject_id
+             WHERE r.family IS NOT NULL AND i.index_date - r.event_date >= 1),
+w(window_days) AS (VALUES (365), (730), (2000))
+SELECT CAST(w.window_days AS INTEGER) AS window_days,
+       (SELECT count(*) FROM before b WHERE b.d <= w.window_days) AS in_window_events,
+       (SELECT count(*) FROM (SELECT DISTINCT subject_id, code FROM before b WHERE b.d <= w.window_days)) AS feature_rows,
+       (SELECT count(DISTINCT subject_id) FROM before b WHERE b.d <= w.window_days) AS vectors
+FROM w""".lstrip("\n"))

@@ -54,6 +54,7 @@ CASES = [
     ("roc_auc", c.roc_auc, rs.ROC_AUC_SQL),
     ("auc_captions", c.auc_captions, rs.AUC_CAPTIONS_SQL),
     ("csv_view_names", c.csv_view_names, rs.CSV_VIEW_NAMES_SQL),
+    ("window_sensitivity", c.window_sensitivity, rs.WINDOW_SENSITIVITY_SQL),
 ]
 
 
@@ -77,3 +78,11 @@ def _resolve(name: str) -> str:
 def test_job_matches_reference_sql(spark, folder, name, job, sql):
     data_dir = _resolve(folder)
     assert_same_rows(rows_of(job(spark, data_dir)), duck_rows(data_dir, sql), f"{name}@{folder}")
+
+
+def test_window_sensitivity_agrees_with_the_build(spark, sf001):
+    rows = {r.window_days: r for r in c.window_sensitivity(spark, sf001).collect()}
+    assert set(rows) == {365, 730, 2000}
+    assert rows[2000].feature_rows == c.all_features(spark, sf001).count()
+    assert rows[2000].vectors == c.sparse_vectors(spark, sf001).count()
+    assert rows[365].feature_rows <= rows[730].feature_rows <= rows[2000].feature_rows
