@@ -86,3 +86,15 @@ def test_window_sensitivity_agrees_with_the_build(spark, sf001):
     assert rows[2000].feature_rows == c.all_features(spark, sf001).count()
     assert rows[2000].vectors == c.sparse_vectors(spark, sf001).count()
     assert rows[365].feature_rows <= rows[730].feature_rows <= rows[2000].feature_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_binned_area_is_close_to_the_exact_area(spark, folder):
+    data_dir = _resolve(folder)
+    exact = {r.model: r for r in c.roc_auc(spark, data_dir).collect()}
+    binned = {r.model: r for r in c.binned_roc_auc(spark, data_dir).collect()}
+    assert set(exact) == set(binned)
+    for model, e in exact.items():
+        b = binned[model]
+        assert abs(b.auc - e.auc) <= 0.01 and 0.0 <= b.auc <= 1.0
+        assert (b.positives, b.negatives) == (e.positives, e.negatives)
