@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.parsing import is_blank
+from cohortkit.functions.parsing import is_blank, strip_space
 from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
+from cohortkit.operators.typing import VALID
 
 
 def subjects_without_vectors(cohort_rows: DataFrame, events: DataFrame, features: DataFrame) -> DataFrame:
@@ -176,8 +177,6 @@ def lab_code_profile(event_status_rows: DataFrame, lab_prefix: str = "LAB") -> D
 
     Takes ``typing.event_status`` rows, because a blank result is only visible in the raw text.
     """
-    from cohortkit.operators.typing import VALID
-
     labs = event_status_rows.where(
         (F.col("status") == VALID) & F.upper(F.col("event_id")).startswith(lab_prefix)
     ).select(
@@ -220,3 +219,24 @@ def window_sensitivity(events: DataFrame, index: DataFrame, hot: DataFrame | Non
     return wide.selectExpr(
         f"stack({len(windows)}, {rows}) AS (window_days, in_window_events, feature_rows, vectors)"
     ).withColumn("window_days", F.col("window_days").cast("int"))
+
+
+# Label texts a looser reading would take as an outcome (compared after trimming, ignoring case).
+LENIENT_POSITIVE_TEXTS = ("1", "1.0", "true", "y", "yes")
+
+
+def label_flip_audit(outcome_status_rows: DataFrame) -> DataFrame:
+    """Subjects whose label would change if outcome texts such as '1.0', 'true' or ' 1' counted
+    as outcomes: subject_id, label, lenient_label, label_texts (distinct raw texts, sorted).
+
+    Takes ``typing.outcome_status`` rows, because the raw label text is needed; only valid rows
+    count, as in the cohort.
+    """
+    rows = outcome_status_rows.where(F.col("status") == VALID)
+    lenient = F.when(F.lower(strip_space(F.col("label"))).isin(*LENIENT_POSITIVE_TEXTS), F.lit(1.0)).otherwise(F.lit(0.0))
+    per_subject = rows.groupBy(F.col("patient_id").alias("subject_id")).agg(
+        F.max("typed_label").alias("label"),
+        F.max(lenient).alias("lenient_label"),
+        F.array_sort(F.collect_set(F.coalesce(F.col("label"), F.lit("")))).alias("label_texts"),
+    )
+    return per_subject.where(F.col("label") != F.col("lenient_label"))

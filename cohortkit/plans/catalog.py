@@ -467,3 +467,8 @@ def window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     index = s.index()
     return rp.window_sensitivity(s.events, index, fe.hot_subjects(index))
+
+
+def label_flip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects whose label depends on reading only the exact text '1' as an outcome."""
+    return rp.label_flip_audit(ty.outcome_status(tb.raw_outcomes(spark, data_dir)))

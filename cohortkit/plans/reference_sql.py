@@ -298,3 +298,11 @@ SELECT CAST(w.window_days AS INTEGER) AS window_days,
        (SELECT count(*) FROM (SELECT DISTINCT subject_id, code FROM before b WHERE b.d <= w.window_days)) AS feature_rows,
        (SELECT count(DISTINCT subject_id) FROM before b WHERE b.d <= w.window_days) AS vectors
 FROM w""".lstrip("\n"))
+
+LABEL_FLIP_AUDIT_SQL = _q("""
+SELECT patient_id AS subject_id, max(typed_label) AS label,
+       max(CASE WHEN lower(trim(label, (SELECT w FROM ws))) IN ('1', '1.0', 'true', 'y', 'yes') THEN 1.0 ELSE 0.0 END) AS lenient_label,
+       list_sort(list(DISTINCT coalesce(label, ''))) AS label_texts
+FROM oc_status WHERE status = 'valid'
+GROUP BY patient_id
+HAVING max(typed_label) <> max(CASE WHEN lower(trim(label, (SELECT w FROM ws))) IN ('1', '1.0', 'true', 'y', 'yes') THEN 1.0 ELSE 0.0 END)""")

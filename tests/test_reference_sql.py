@@ -55,6 +55,7 @@ CASES = [
     ("auc_captions", c.auc_captions, rs.AUC_CAPTIONS_SQL),
     ("csv_view_names", c.csv_view_names, rs.CSV_VIEW_NAMES_SQL),
     ("window_sensitivity", c.window_sensitivity, rs.WINDOW_SENSITIVITY_SQL),
+    ("label_flip_audit", c.label_flip_audit, rs.LABEL_FLIP_AUDIT_SQL),
 ]
 
 
