@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from cohortkit.llm.pieces import PieceEncoder
 
 #: How a text is cut into words that are encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+FIND_WORDS = regex.compile(PATTERN).findall
+#: Marks that make one word with the marks behind them.
+MARKS = ".,;:!?)"
 #: Words of more bytes are folded one by one, with a heap of pairs.
 LONG_WORD = 48
 #: Words that are folded together.
@@ -55,8 +59,8 @@ class RankMap:
         at = np.searchsorted(self.pairs[:-1], pair)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.made[at], NO_TOKEN)
 
-    def fold(self, words: list[bytes]) -> list[np.ndarray]:
-        """Tokens of each word; all words have 1 to LONG_WORD bytes."""
+    def fold(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words in a row, and their number for each word of 1 to LONG_WORD bytes."""
         lengths = np.array(list(map(len, words)))
         pieces = np.full((len(words), int(lengths.max()) + 1), -1, dtype=np.int64)
         pieces[np.arange(pieces.shape[1]) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
@@ -70,15 +74,15 @@ class RankMap:
                 pieces, ranks, row, at, best = pieces[~over], ranks[~over], row[~over], at[~over], best[~over]
             if not len(row):
                 break
-            each, columns = np.arange(len(row)), np.arange(pieces.shape[1])
-            later = np.minimum(columns + (columns > at[:, None]), len(columns) - 1)
-            pieces = np.take_along_axis(pieces, later, axis=1)
-            ranks = np.take_along_axis(ranks, np.minimum(later[:, :-1], len(columns) - 2), axis=1)
-            pieces[each, at], ranks[:, -1] = best, NO_TOKEN
+            each, columns = np.arange(len(row)), np.arange(pieces.shape[1] - 1)
+            later = columns > at[:, None]
+            np.copyto(pieces[:, :-1], pieces[:, 1:], where=later)
+            np.copyto(ranks[:, :-1], ranks[:, 1:], where=later[:, :-1])
+            pieces[each, at], pieces[:, -1], ranks[:, -1] = best, -1, NO_TOKEN
             ranks[each, at] = self.ranks(best, pieces[each, at + 1])
             before = np.flatnonzero(at)
             ranks[before, at[before] - 1] = self.ranks(pieces[before, at[before] - 1], best[before])
-        return [tokens[tokens >= 0] for tokens in done]
+        return done[done >= 0], (done >= 0).sum(axis=1)
 
     def fold_long(self, word: bytes) -> np.ndarray:
         """Tokens of one word of any length, in time that grows little faster than the word."""
@@ -101,24 +105,43 @@ class RankMap:
                     heapq.heappush(heap, (r, a, piece[a], piece[b]))
         return np.array([p for p in piece if p >= 0], dtype=np.int64)
 
-    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Tokens of each distinct word as little-endian 32-bit integers."""
-        out = {w: self.fold_long(w).astype("<u4").tobytes() for w in words if len(w) > LONG_WORD}
-        short = sorted((w for w in words if len(w) <= LONG_WORD), key=len)
-        for i in range(0, len(short), ROWS):
-            part = short[i : i + ROWS]
-            out.update((w, tokens.astype("<u4").tobytes()) for w, tokens in zip(part, self.fold(part)))
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Tokens of each word as little-endian 32-bit integers."""
+        out = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        n_short = bisect_right(order, LONG_WORD, key=lambda i: len(words[i]))
+        for low in range(0, n_short, ROWS):
+            part = order[low : min(low + ROWS, n_short)]
+            tokens, lengths = self.fold([words[i] for i in part])
+            packed, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
+            for i, start, end in zip(part, [0, *ends], ends):
+                out[i] = packed[start:end]
+        for i in order[n_short:]:
+            out[i] = self.fold_long(words[i]).astype("<u4").tobytes()
         return out
 
 
-def text_encoder(ranks: dict[bytes, int]) -> PieceEncoder:
-    """Encodes texts into tokens as little-endian 32-bit integers."""
-    folder, split = RankMap(ranks), regex.compile(PATTERN).findall
+def split_words(piece: str) -> list[str]:
+    """The matches of PATTERN in a piece; most are letters, and perhaps a space before or a mark behind."""
+    letters = piece.rstrip(MARKS)
+    if letters.removeprefix(" ").isalpha():
+        return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
+    return FIND_WORDS(piece)
+
 
-    def encode_new(pieces: list[str]) -> Iterator[bytes]:
-        words = [[w.encode() for w in split(piece)] for piece in pieces]
-        tokens = folder.encode_words(list(set().union(*words)))
-        return (b"".join(map(tokens.__getitem__, w)) for w in words)
+def text_encoder(ranks: dict[bytes, int], remembered_words: int = 300_000) -> PieceEncoder:
+    """Encodes texts into tokens as little-endian 32-bit integers."""
+    folder = RankMap(ranks)
+    tokens: dict[str, bytes] = {}
+
+    def encode_new(pieces: list[str]) -> list[bytes]:
+        words = list(map(split_words, pieces))
+        if len(tokens) > remembered_words:
+            tokens.clear()
+        new = list(set().union(*words).difference(tokens))
+        tokens.update(zip(new, folder.encode_words([word.encode() for word in new])))
+        of_word = tokens.__getitem__
+        return [of_word(w[0]) if len(w) == 1 else b"".join(map(of_word, w)) for w in words]
 
     return PieceEncoder(encode_new)
 

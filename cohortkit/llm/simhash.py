@@ -14,7 +14,6 @@ most two bits exactly if they have such a word in common, and no word has more t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,12 +42,12 @@ def fingerprint(text: str | None, shingle: int) -> int:
     words = space_words(text)
     if not words:
         return 0
-    joined = memoryview(b" ".join(words))
+    joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
     starts = np.append(0, ends[:-1] + 1)
-    size = min(shingle, len(words))
+    size, hash_of = min(shingle, len(words)), xxhash.xxh64_intdigest
     spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, (joined[a:b] for a, b in spans), repeat(SEED)), dtype="<u8")
+    hashes = np.array([hash_of(joined[a:b], SEED) for a, b in spans], dtype="<u8")
     octets = hashes.view(np.uint8).reshape(-1, 8)
     counts = np.concatenate([np.bincount(octets[:, i], minlength=256) @ BYTE_BITS for i in range(8)])
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
@@ -100,7 +99,7 @@ def near_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, max_bits: int = MOST_BITS
 ) -> DataFrame:
-    """``docs`` without ``text``, with ``fingerprint``, ``text_hash`` and ``component``.
+    """``docs`` without ``text``, with ``fingerprint``, ``row_hash`` and ``component``.
 
     Words are split at ASCII white space, with A-Z lower-cased; a text with fewer words than
     ``shingle`` is one shingle, and texts without words (null too) have fingerprint 0 and are linked
@@ -111,9 +110,9 @@ def near_duplicates(
     def of_text(texts: pd.Series) -> pd.Series:
         return texts.map(lambda x: fingerprint(x, shingle)).astype("int64")
 
-    kept = [F.col(c) for c in docs.columns if c not in (text, "fingerprint", "text_hash", "component")]
+    kept = [F.col(c) for c in docs.columns if c not in (text, "fingerprint", "row_hash", "component")]
     printed = rewritten(
-        docs.select(*kept, F.pandas_udf(of_text, "long")(F.col(text)).alias("fingerprint"), F.xxhash64(text).alias("text_hash")),
+        docs.select(*kept, F.pandas_udf(of_text, "long")(F.col(text)).alias("fingerprint"), F.xxhash64(doc_id, text).alias("row_hash")),
         "simhash-fingerprints",
     )
     distinct = rewritten(printed.groupBy("fingerprint").agg(F.min(doc_id).alias("smallest")), "simhash-distinct")
@@ -129,13 +128,13 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, max_bits: int = MOST_BITS
 ) -> DataFrame:
-    """One row of ``docs`` for each group of :func:`near_duplicates`: that with the smallest id."""
+    """One row of ``docs`` for each group of :func:`near_duplicates`: that with the smallest id.
+
+    Of equal rows one stays. Documents without an id form a group for each fingerprint.
+    """
     found = near_duplicates(docs.select(text, doc_id), text, doc_id, shingle, max_bits)
-    by_component = found.groupBy("component", F.when(F.col("component").isNull(), F.col("fingerprint")))
-    stays = rewritten(
-        by_component.agg(F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("_id"), F.col("text_hash").alias("_hash"))).alias("row"))
-        .select("row._id", "row._hash"),
-        "simhash-kept",
-    )
-    same = docs[doc_id].eqNullSafe(F.col("_id")) & F.xxhash64(docs[text]).eqNullSafe(F.col("_hash"))
-    return docs.join(stays, same).dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    first = F.min(F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), "row_hash"))
+    without_id = F.when(F.col("component").isNull(), F.col("fingerprint"))
+    stays = found.groupBy("component", without_id).agg(first.alias("first")).select("first.row_hash")
+    rows = docs.withColumn("row_hash", F.xxhash64(doc_id, text))
+    return rows.join(rewritten(stays, "simhash-kept"), "row_hash").dropDuplicates(["row_hash"]).drop("row_hash")
