@@ -15,17 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.pieces import PieceEncoder
+from cohortkit.llm.pieces import TextEncoder
 
-#: How a text is cut into words that are encoded separately.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-FIND_WORDS = regex.compile(PATTERN).findall
-#: Marks that make one word with the marks behind them.
-MARKS = ".,;:!?)"
 #: Words of more bytes are folded one by one, with a heap of pairs.
 LONG_WORD = 48
 #: Words that are folded together.
@@ -121,29 +115,10 @@ class RankMap:
         return out
 
 
-def split_words(piece: str) -> list[str]:
-    """The matches of PATTERN in a piece; most are letters, and perhaps a space before or a mark behind."""
-    letters = piece.rstrip(MARKS)
-    if letters.removeprefix(" ").isalpha():
-        return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
-    return FIND_WORDS(piece)
-
-
-def text_encoder(ranks: dict[bytes, int], remembered_words: int = 300_000) -> PieceEncoder:
+def text_encoder(ranks: dict[bytes, int]) -> TextEncoder:
     """Encodes texts into tokens as little-endian 32-bit integers."""
     folder = RankMap(ranks)
-    tokens: dict[str, bytes] = {}
-
-    def encode_new(pieces: list[str]) -> list[bytes]:
-        words = list(map(split_words, pieces))
-        if len(tokens) > remembered_words:
-            tokens.clear()
-        new = list(set().union(*words).difference(tokens))
-        tokens.update(zip(new, folder.encode_words([word.encode() for word in new])))
-        of_word = tokens.__getitem__
-        return [of_word(w[0]) if len(w) == 1 else b"".join(map(of_word, w)) for w in words]
-
-    return PieceEncoder(encode_new)
+    return TextEncoder(lambda words: folder.encode_words([word.encode() for word in words]))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", result: str = "ids") -> DataFrame:

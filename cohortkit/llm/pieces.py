@@ -1,31 +1,47 @@
-"""Encoding texts piece by piece, with pieces that were seen before remembered."""
+"""Encoding texts word by word for byte-level tokenizers, with words that were seen before remembered."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-#: Characters that byte-level tokenizers take as white space when they split a text.
+import regex
+
+#: How a text is cut into words that are encoded separately.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+FIND_WORDS = regex.compile(PATTERN).findall
+#: Marks that make one word with the marks behind them.
+MARKS = ".,;:!?)"
+#: Characters that the pattern takes as white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Their split patterns never join a character to white space after it, so these pieces encode separately.
+#: No word has a character with white space after it, so these pieces are cut into words separately.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters of texts whose new pieces are encoded together.
 TOGETHER = 1 << 20
 
 
-class PieceEncoder:
-    """Encodes texts through ``encode_new``, which gets each new piece once while it is remembered.
+def split_words(piece: str) -> list[str]:
+    """The matches of PATTERN in a piece; most are letters, and perhaps a space before or a mark behind."""
+    letters = piece.rstrip(MARKS)
+    if letters.removeprefix(" ").isalpha():
+        return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
+    return FIND_WORDS(piece)
+
 
-    Pieces are forgotten when they have taken up ``remembered`` characters.
+class TextEncoder:
+    """Encodes texts through ``encode_words``, which gets new words and returns bytes for each.
+
+    Pieces and words are forgotten when they have taken up ``remembered`` characters each.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], remembered: int = 4_000_000):
-        self.encode_new, self.remembered = encode_new, remembered
-        self.known: dict[str, bytes] = {}
-        self.size = 0
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 4_000_000):
+        self.encode_words, self.remembered = encode_words, remembered
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.piece_size = self.word_size = 0
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The encoded pieces of each text, joined; nothing for null."""
+        """The encoded words of each text, joined; nothing for null."""
         waiting: list[list[str]] = []
         size = 0
         for text in texts:
@@ -37,10 +53,20 @@ class PieceEncoder:
         yield from self._encode(waiting)
 
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if self.size > self.remembered:
-            self.known, self.size = {}, 0
-        new = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new, self.encode_new(new)))
-        self.size += sum(map(len, new))
+        if self.piece_size > self.remembered:
+            self.pieces, self.piece_size = {}, 0
+        new = list(set().union(*texts).difference(self.pieces))
+        self.pieces.update(zip(new, self._encode_pieces(new)))
+        self.piece_size += sum(map(len, new))
         for pieces in texts:
-            yield b"".join(map(self.known.__getitem__, pieces))
+            yield b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if self.word_size > self.remembered:
+            self.words, self.word_size = {}, 0
+        split = list(map(split_words, pieces))
+        new = list(set().union(*split).difference(self.words))
+        self.words.update(zip(new, self.encode_words(new)))
+        self.word_size += sum(map(len, new))
+        of_word = self.words.__getitem__
+        return [of_word(words[0]) if len(words) == 1 else b"".join(map(of_word, words)) for words in split]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortkit.llm.pieces import PieceEncoder
+from cohortkit.llm.pieces import TextEncoder
 
 BLOCK = 4096
 #: Percentage of the ids in a block that the packed width must fit.
@@ -34,13 +34,29 @@ HEADER = struct.Struct("<IHBH")
 SEGMENT_SCHEMA = "shard int, start long, doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-def text_encoder(tokenizer_file: str) -> PieceEncoder:
-    """Encodes texts into ids of a byte-level tokenizer as little-endian 32-bit integers."""
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """Encodes texts into ids of a byte-level tokenizer as little-endian 32-bit integers.
+
+    New words go to the tokenizer as one text, a line each: no other word has the id of a line feed.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    encode = tokenizer.encode_batch_fast
-    return PieceEncoder(lambda new: (np.array(x.ids, dtype="<u4").tobytes() for x in encode(new, add_special_tokens=False)))
+    line_feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        in_line = [i for i, word in enumerate(words) if word[0] == " " and not word.isspace()]
+        alone = [i for i, word in enumerate(words) if word[0] != " " or word.isspace()]
+        lines = tokenizer.encode_batch_fast(["\n".join([words[i] for i in in_line])], add_special_tokens=False)[0].ids
+        packed, ends = np.array(lines, dtype="<u4"), np.flatnonzero(np.array([*lines, line_feed]) == line_feed)
+        data, out = packed.tobytes(), [b""] * len(words)
+        for i, start, end in zip(in_line, [-1, *ends.tolist()], ends.tolist(), strict=False):
+            out[i] = data[4 * start + 4 : 4 * end]
+        for i, encoded in zip(alone, tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)):
+            out[i] = np.array(encoded.ids, dtype="<u4").tobytes()
+        return out
+
+    return TextEncoder(encode_words)
 
 
 def pack_block(ids: np.ndarray) -> bytes:
