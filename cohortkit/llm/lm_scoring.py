@@ -15,7 +15,7 @@ anywhere whole.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,12 +39,11 @@ SMOOTHING = 0.1
 #: Words whose counts every task gets; counts of the others are joined.
 FREQUENT = 1 << 18
 #: Words that are scored, or make one gradient step, together.
-STEP = 1 << 14
+STEP = 1 << 15
 ABSENT = np.float32(-1e4)
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+HASH = xxhash.xxh64_intdigest
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -64,25 +63,42 @@ class Weights:
         return cls(np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((WORD_ROWS * CLASSES, PER_CLASS), np.float32))
 
 
+class WordTable:
+    """Facts about words, worked out once for each word as long as it is remembered."""
+
+    def __init__(self, facts_of: Callable[[np.ndarray], list[np.ndarray]], remembered: int = 1 << 18):
+        """``facts_of`` gets hashes of words and returns arrays of what is known about each."""
+        self.facts_of, self.remembered = facts_of, remembered
+        self.place: dict[bytes, int] = {}
+        self.facts: list[np.ndarray] = []
+
+    def __call__(self, words: list[bytes]) -> list[np.ndarray]:
+        if len(self.place) > self.remembered:
+            self.place = {}
+        new = list(set(words).difference(self.place))
+        first = len(self.place)
+        self.place.update(zip(new, range(first, first + len(new))))
+        for i, fact in enumerate(self.facts_of(hashes(new)) if new else ()):
+            if i == len(self.facts):
+                self.facts.append(np.zeros(self.remembered, dtype=fact.dtype))
+            if first + len(new) > len(self.facts[i]):
+                self.facts[i] = np.append(self.facts[i], np.zeros(len(new) + self.remembered, dtype=fact.dtype))
+            self.facts[i][first : first + len(new)] = fact
+        at = np.fromiter(map(self.place.__getitem__, words), dtype=np.int64, count=len(words))
+        return [fact[at] for fact in self.facts]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Hashes of the most frequent words by falling count; word ``i`` of the model is entry ``i - 1``."""
 
     hashes: np.ndarray
 
-    def numbers(self) -> Callable[[list[bytes]], np.ndarray]:
-        """A function from words to their numbers in the model."""
-        of_hash = {int(h): i + 1 for i, h in enumerate(self.hashes)}
-        known: dict[bytes, int] = {}
-
-        def number(words: list[bytes]) -> np.ndarray:
-            if len(known) > 1 << 18:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = of_hash.get(word_hash(word), OTHER)
-            return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
-
-        return number
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Numbers in the model of words, given by their hashes."""
+        order = np.argsort(self.hashes)
+        at = find(self.hashes[order], words)
+        return np.where(at >= 0, np.append(order, -1)[at] + 1, OTHER)
 
     def absent(self) -> tuple[np.ndarray, np.ndarray]:
         """Amounts added to the class and word scores so that entries without a word get no probability."""
@@ -91,6 +107,18 @@ class Vocabulary:
         return words.max(axis=1), words
 
 
+def hashes(words: list[bytes]) -> np.ndarray:
+    return np.array([HASH(word) for word in words], dtype=np.uint64).view(np.int64)
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of each value in the sorted array ``ordered``, -1 if it isn't there."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[at] == values, at, -1)
+
+
 def features(numbers: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Rows of class weights, and of word weights within a class, for each word; texts begin at ``starts``."""
     before = np.append(BEGIN, numbers[:-1])
@@ -102,10 +130,21 @@ def features(numbers: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray],
     return [before, 1024 + skip, half + both], [before % WORD_ROWS, (before * 31 + skip * 17 + 513) % WORD_ROWS]
 
 
-def _log_softmax(weights: np.ndarray, rows: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
-    scores = sum(weights[r] for r in rows) + extra
+def _scores(weights: np.ndarray, rows: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
+    """Sums of the rows of weights, at most 0 in each line."""
+    scores = weights[rows[0]]
+    for row in rows[1:]:
+        scores += weights[row]
+    if extra.any():
+        scores += extra
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def _log_softmax(weights: np.ndarray, rows: list[np.ndarray], extra: np.ndarray, target: np.ndarray) -> np.ndarray:
+    scores = _scores(weights, rows, extra)
+    wanted = scores[np.arange(len(target)), target]
+    return wanted - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def log_probabilities(weights: Weights, numbers: np.ndarray, starts: np.ndarray, absent: tuple) -> np.ndarray:
@@ -115,20 +154,23 @@ def log_probabilities(weights: Weights, numbers: np.ndarray, starts: np.ndarray,
     for low in range(0, len(numbers), STEP):
         part = slice(low, low + STEP)
         group, member = np.divmod(numbers[part], PER_CLASS)
-        each = np.arange(len(group))
         rows = [r[part] * CLASSES + group for r in in_word]
-        out[part] = _log_softmax(weights.classes, [r[part] for r in in_class], absent[0])[each, group]
-        out[part] += _log_softmax(weights.words, rows, absent[1][group])[each, member]
+        out[part] = _log_softmax(weights.classes, [r[part] for r in in_class], absent[0], group)
+        out[part] += _log_softmax(weights.words, rows, absent[1][group] if absent[1].any() else absent[1], member)
     return out
 
 
 def _descend(weights: np.ndarray, used: np.ndarray, rows: list[np.ndarray], target: np.ndarray, extra: np.ndarray, rate: float) -> None:
     """One gradient step; a row moves by the mean gradient of the words that use it."""
-    gradient = np.exp(_log_softmax(weights, rows, extra))
+    gradient = _scores(weights, rows, extra)
+    np.exp(gradient, out=gradient)
+    gradient /= gradient.sum(axis=1, keepdims=True)
     gradient[np.arange(len(target)), target] -= 1
     for row in rows:
-        order = np.argsort(row, kind="stable")
-        at, first, n = np.unique(row[order], return_index=True, return_counts=True)
+        order = np.argsort(row.astype(np.uint16), kind="stable")  # 16-bit numbers are sorted by radix
+        ordered = row[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        at, n = ordered[first], np.diff(np.append(first, len(row)))
         weights[at] -= rate * np.add.reduceat(gradient[order], first) / (n[:, None] + 5)
         used[at] += n
 
@@ -137,16 +179,17 @@ def _training_pass(weights: Weights, vocabulary: Vocabulary, rate: float):
     """A function that trains on the texts of a partition and yields the rows of weights it has used."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, absent = vocabulary.numbers(), vocabulary.absent()
+        table, absent = WordTable(lambda words: [vocabulary.numbers(words)]), vocabulary.absent()
         own = Weights(weights.classes.copy(), weights.words.copy())
         used = [np.zeros(len(own.classes), np.int64), np.zeros(len(own.words), np.int64)]
-        for numbers, starts, _ in _joined(batches, lambda batch: batch["text"], number):
+        for words, starts in _joined(batch["text"] for batch in batches):
+            (numbers,) = table(words)
             in_class, in_word = features(numbers, starts)
             for low in range(0, len(numbers), STEP):
                 part = slice(low, low + STEP)
                 group, member = np.divmod(numbers[part], PER_CLASS)
                 _descend(own.classes, used[0], [r[part] for r in in_class], group, absent[0], rate)
-                _descend(own.words, used[1], [r[part] * CLASSES + group for r in in_word], member, absent[1][group], rate)
+                _descend(own.words, used[1], [r[part] * CLASSES + group for r in in_word], member, absent[1][group] if absent[1].any() else absent[1], rate)
         for kind, (rows, n) in enumerate(zip((own.classes, own.words), used)):
             at = np.flatnonzero(n)
             yield pd.DataFrame({"kind": kind, "row": at, "n": n[at], "sums": pd.Series(list((rows[at] * n[at, None]).astype(np.float64)), dtype=object)})
@@ -154,23 +197,19 @@ def _training_pass(weights: Weights, vocabulary: Vocabulary, rate: float):
     return train
 
 
-def _joined(batches: Iterator, texts_of: Callable, number: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
-    """Word numbers of some texts in a row, where each text starts, and their words."""
-    for batch in batches:
-        texts, size = [], 0
-        for text in texts_of(batch):
-            texts.append(tokens(text))
-            size += len(texts[-1])
-            if size >= STEP:
-                yield _numbered(texts, number)
-                texts, size = [], 0
-        if texts:
-            yield _numbered(texts, number)
-
-
-def _numbered(texts: list[list[bytes]], number: Callable) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    starts = np.cumsum([0, *map(len, texts)])[:-1]
-    return number([word for text in texts for word in text]), starts, texts
+def _joined(batches: Iterable[Iterable[str | None]]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words of some texts in a row, and where each text starts."""
+    for texts in batches:
+        words: list[bytes] = []
+        starts: list[int] = []
+        for text in texts:
+            starts.append(len(words))
+            words += tokens(text)
+            if len(words) >= STEP:
+                yield words, np.array(starts)
+                words, starts = [], []
+        if words:
+            yield words, np.array(starts)
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,7 +217,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for text in batch["text"]:
             counts.update(tokens(text))
-        yield pd.DataFrame({"hash": list(map(word_hash, counts)), "n": list(counts.values())})
+        yield pd.DataFrame({"hash": hashes(list(counts)), "n": list(counts.values())})
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = 2, rate: float = 0.8) -> Weights:
@@ -236,26 +275,25 @@ def score(docs: DataFrame, is_training: str, text: str = "text", result: str = "
     )
 
     def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights, words, hashes, seen = shared.value
-        number, absent = words.numbers(), words.absent()
+        weights, in_model, known, seen = shared.value
+        absent = in_model.absent()
+
+        def facts(words: np.ndarray) -> list[np.ndarray]:
+            at = find(known, words)
+            base = np.where(at >= 0, np.log10((np.append(seen, 0)[at] + SMOOTHING) / total), 0.0)
+            return [words, in_model.numbers(words), at >= 0, base]
+
+        table = WordTable(facts)
         for series in batches:
             rows = []
-            for numbers, starts, split in _joined([series], lambda x: x, number):
-                code: dict[bytes, int] = {}
-                at = np.fromiter((code.setdefault(w, len(code)) for t in split for w in t), dtype=np.int64, count=len(numbers))
-                own = np.fromiter(map(word_hash, code), dtype=np.int64, count=len(code))
-                place = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-                found = hashes[place] == own if len(hashes) else np.zeros(len(own), dtype=bool)
-                base = np.where(found, np.log10((seen[place] + SMOOTHING) / total) if len(hashes) else 0.0, 0.0)[at]
+            for words, starts in _joined([series]):
+                word, numbers, found, base = table(words)
                 other = numbers == OTHER
                 model = log_probabilities(weights, numbers, starts, absent) / np.log(10) + np.where(other, base, 0.0)
-                sums = [np.add.reduceat(x, starts) for x in (found[at].astype(np.int64), base, model, other.astype(np.int64))]
-                rare = own[at]
-                ends = np.append(starts[1:], len(numbers))
-                rows += [
-                    (int(e - s), int(k), float(b), float(m), int(o), rare[s:e][~found[at[s:e]]])
-                    for s, e, k, b, m, o in zip(starts, ends, *sums)
-                ]
+                sums = [np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), base, model, other.astype(np.int64))]
+                ends = np.append(starts[1:], len(words))
+                rare = np.split(word[~found], np.cumsum(np.add.reduceat((~found).astype(np.int64), starts))[:-1])
+                rows += zip((ends - starts).tolist(), *sums, rare)
             yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "n_other", "rare"])
 
     kept = [F.col(c) for c in docs.columns if c != text]
