@@ -74,6 +74,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, text in zip(batch["lang"], batch["text"]):
             words[lang].update(WORD.findall(text.lower()))
         for lang, counts in words.items():
+            if not counts:
+                continue
             yield pd.DataFrame({"lang": lang, "size": 0, "gram": list(counts), "n": list(counts.values())})
             for size in range(1, LONGEST_GRAM + 1):
                 found: Counter = Counter()
