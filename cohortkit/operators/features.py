@@ -8,8 +8,7 @@ share of all events (a test record, an import artefact), and a plain shuffle joi
 of them into one task. The join is therefore salted for such *hot* subjects: their events are
 spread over several salt values by a hash of the row, and their index row is repeated once per
 salt value. Hot subjects are found from the per-subject row counts that the index-date step
-computes anyway; the list is capped (top ``max_hot`` by rows), so its broadcast has a proven
-size bound. The final aggregation is by (subject, code) with map-side partial aggregation, so
+computes anyway. The final aggregation is by (subject, code) with map-side partial aggregation, so
 the hot subject is spread over its codes there too.
 """
 
@@ -23,8 +22,6 @@ from cohortkit.operators.skew import hot_keys, salted_join
 
 # Events per task a hot subject is split into; subjects above it get ceil(rows / this) salts.
 ROWS_PER_SALT = 1_000_000
-# At most this many hot subjects are salted; the list is broadcast, so it must stay small.
-MAX_HOT_SUBJECTS = 10_000
 
 
 def routed_events(events: DataFrame, families=FAMILIES) -> DataFrame:
@@ -38,9 +35,9 @@ def routed_events(events: DataFrame, families=FAMILIES) -> DataFrame:
     )
 
 
-def hot_subjects(activity: DataFrame, rows_per_salt: int = ROWS_PER_SALT, max_hot: int = MAX_HOT_SUBJECTS) -> DataFrame:
-    """Subjects with more than ``rows_per_salt`` events and their salt count (top ``max_hot``)."""
-    return hot_keys(activity, "subject_id", "event_rows", rows_per_salt, max_hot)
+def hot_subjects(activity: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Subjects with more than ``rows_per_salt`` events and their salt count."""
+    return hot_keys(activity, "subject_id", "event_rows", rows_per_salt)
 
 
 def in_window(index_col: str = "index_date", date_col: str = "event_date", window_days: int = 2000):

@@ -166,7 +166,7 @@ def binned_roc_auc(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
     auc = F.when(F.col("N") == 0, F.lit(1.0)).when(F.col("P") == 0, F.lit(0.0)) \
-        .otherwise(F.col("wins") / (F.col("P") * F.col("N")))
+        .otherwise(F.col("wins") / (F.col("P").cast("double") * F.col("N")))
     return agg.select("model", auc.alias("auc"), F.col("P").cast("bigint").alias("positives"),
                       F.col("N").cast("bigint").alias("negatives"))
 

@@ -24,28 +24,21 @@ def feature_stats(vectors: DataFrame) -> DataFrame:
     """Per position with a stored entry: feature_index, nonzero_rows, mean, std.
 
     mean = sum / n and std = sqrt(sum over all n vectors of (x - mean)^2 / (n - 1)) with absent
-    entries as zeros (0.0 when n = 1). Two passes: sums first, then squared deviations of the
-    stored entries plus (n - stored) * mean^2 for the absent ones, which avoids the cancellation
-    of the sum-of-squares shortcut.
+    entries as zeros (0.0 when n = 1). One pass: the squared deviations of the k stored entries are
+    k times their own variance, and the n - k zeros add avg^2 * k * (n - k) / n. Both are exactly 0
+    for a position that has the same value in every vector.
     """
     n = vectors.agg(F.count(F.lit(1)).alias("n"))
-    entries = _entries(vectors)
-    first = entries.groupBy("feature_index").agg(
+    stored = _entries(vectors).groupBy("feature_index").agg(
         F.count_if(F.col("value") != 0.0).alias("nonzero_rows"),
-        F.sum("value").alias("total"),
-        F.count(F.lit(1)).alias("stored"),
-    ).crossJoin(F.broadcast(n)).withColumn("mean", F.col("total") / F.col("n"))
-    second = entries.join(F.broadcast(first.select("feature_index", "mean")), "feature_index") \
-        .groupBy("feature_index").agg(F.sum(F.pow(F.col("value") - F.col("mean"), 2)).alias("ss"))
-    std = F.when(
-        F.col("n") > 1,
-        F.sqrt((F.col("ss") + (F.col("n") - F.col("stored")) * F.pow(F.col("mean"), 2)) / (F.col("n") - 1)),
-    ).otherwise(F.lit(0.0))
-    return first.join(second, "feature_index").select(
+        F.count(F.lit(1)).alias("k"), F.avg("value").alias("avg"), F.var_pop("value").alias("variance"),
+    ).crossJoin(F.broadcast(n))
+    zeros = F.pow(F.col("avg"), 2) * F.col("k") * (F.col("n") - F.col("k")) / F.col("n")
+    return stored.select(
         F.col("feature_index").cast("int").alias("feature_index"),
         F.col("nonzero_rows").cast("bigint").alias("nonzero_rows"),
-        "mean",
-        std.alias("std"),
+        (F.col("avg") * F.col("k") / F.col("n")).alias("mean"),
+        F.when(F.col("n") > 1, F.sqrt((F.col("k") * F.col("variance") + zeros) / (F.col("n") - 1))).otherwise(0.0).alias("std"),
     )
 
 

@@ -5,8 +5,7 @@ both sides by the key, so one key with a third of the rows would land in one tas
 row count exceeds ``rows_per_salt`` are *hot*: their big-side rows are spread over
 ``ceil(rows / rows_per_salt)`` salt values by a hash of row columns (deterministic, so a
 recomputed task sends every row to the same place), and their one small-side row is repeated
-once per salt value. The hot list is the top ``max_hot`` keys by rows, so its broadcast has a
-fixed size bound whatever the data size.
+once per salt value. The hot list has at most one key for every ``rows_per_salt`` rows.
 """
 
 from __future__ import annotations
@@ -15,16 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(counts: DataFrame, key: str, rows_col: str, rows_per_salt: int = ROWS_PER_SALT,
-             max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, rows_col: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Keys with more than ``rows_per_salt`` rows and their salt count: key, salts."""
     return (
         counts.where(F.col(rows_col) > rows_per_salt)
-        .orderBy(F.col(rows_col).desc(), F.col(key))
-        .limit(max_hot)
         .select(key, F.ceil(F.col(rows_col) / F.lit(rows_per_salt)).cast("int").alias("salts"))
     )
 

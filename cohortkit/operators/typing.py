@@ -122,11 +122,11 @@ def quarantine_counts(raw_events: DataFrame, raw_outcomes: DataFrame) -> DataFra
     return ev.unionByName(oc).select("source", "reason", F.col("count").cast("bigint").alias("rejected_rows"))
 
 
-def write_typed(status_df: DataFrame, path: str) -> None:
+def write_typed(status_df: DataFrame, path: str) -> DataFrame:
     """Write status rows once, partitioned by status, so valid and rejected rows share one scan.
 
     Valid rows drop their raw text copies (the typed fields carry them), which keeps the stored
-    table close to the size of the input.
+    table close to the size of the input. Returns the stored table, which may be empty.
     """
     raw_text = [c for c in ("timestamp", "raw_value", "label") if c in status_df.columns]
     slim = status_df.select(*[
@@ -134,3 +134,4 @@ def write_typed(status_df: DataFrame, path: str) -> None:
         for c in status_df.columns
     ])
     slim.write.mode("overwrite").partitionBy("status").parquet(path)
+    return slim.sparkSession.read.schema(slim.schema).parquet(path)

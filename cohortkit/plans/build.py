@@ -46,6 +46,7 @@ class BuiltFeatures:
     vectors: DataFrame
     quarantine_events: DataFrame
     quarantine_outcomes: DataFrame
+    stage_counts: DataFrame
 
     def cohort(self) -> DataFrame:
         return co.cohort(self.events, self.outcomes)
@@ -53,10 +54,8 @@ class BuiltFeatures:
 
 def type_inputs(spark: SparkSession, raw_events: DataFrame, raw_outcomes: DataFrame, out_dir: str):
     """Type both raw tables once, writing valid and rejected rows; return their readers."""
-    ty.write_typed(ty.event_status(raw_events), f"{out_dir}/typed_events")
-    ty.write_typed(ty.outcome_status(raw_outcomes), f"{out_dir}/typed_outcomes")
-    ev_status = spark.read.parquet(f"{out_dir}/typed_events")
-    oc_status = spark.read.parquet(f"{out_dir}/typed_outcomes")
+    ev_status = ty.write_typed(ty.event_status(raw_events), f"{out_dir}/typed_events")
+    oc_status = ty.write_typed(ty.outcome_status(raw_outcomes), f"{out_dir}/typed_outcomes")
     return ev_status, oc_status
 
 
@@ -96,6 +95,9 @@ def build_features(
     libsvm_dir = libsvm_dir or f"{out_dir}/features_libsvm"
     write_libsvm(vectors, libsvm_dir)
 
+    counts = stage_counts(events, outcomes, index, feats, vocabulary, vectors, families)
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
+
     return BuiltFeatures(
         out_dir=out_dir,
         libsvm_dir=libsvm_dir,
@@ -108,6 +110,7 @@ def build_features(
         vectors=vectors,
         quarantine_events=ty.rejected_events(ev_status),
         quarantine_outcomes=ty.rejected_outcomes(oc_status),
+        stage_counts=spark.read.parquet(f"{out_dir}/stage_counts"),
     )
 
 

@@ -84,15 +84,13 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the event log: valid rows to a typed table, rejected rows with a reason to a
     quarantine partition of the same table; returns the typed rows."""
     out = run_dir(spark, "load_events")
-    ty.write_typed(ty.event_status(tb.raw_events(spark, data_dir)), out)
-    return ty.events_from_status(spark.read.parquet(out))
+    return ty.events_from_status(ty.write_typed(ty.event_status(tb.raw_events(spark, data_dir)), out))
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the outcome file, quarantining rows without a usable id or date."""
     out = run_dir(spark, "load_outcomes")
-    ty.write_typed(ty.outcome_status(tb.raw_outcomes(spark, data_dir)), out)
-    return ty.outcomes_from_status(spark.read.parquet(out))
+    return ty.outcomes_from_status(ty.write_typed(ty.outcome_status(tb.raw_outcomes(spark, data_dir)), out))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,11 +216,9 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of each step of stage one, from the tables a build wrote."""
-    built = bd.build_features(spark, tb.raw_events(spark, data_dir), tb.raw_outcomes(spark, data_dir),
-                              run_dir(spark, "build_features"))
-    return bd.stage_counts(built.events, built.outcomes, built.index, built.features,
-                           built.vocabulary, built.vectors)
+    """Row counts of each step of stage one, as the build reports them."""
+    return bd.build_features(spark, tb.raw_events(spark, data_dir), tb.raw_outcomes(spark, data_dir),
+                             run_dir(spark, "build_features")).stage_counts
 
 
 # --- reports ------------------------------------------------------------------------------
@@ -431,11 +427,12 @@ def raw_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFram
 def read_feature_folder(spark: SparkSession, feature_dir: str) -> DataFrame:
     """LibSVM part files of a feature folder as vectors (file_path, line_no, label, ...).
 
-    Text files carry no line numbers, so ``line_no`` is a hash of the line's text: the key is
-    stable across layouts, and identical lines fall on the same side of a split.
+    Text files carry no line numbers, so ``line_no`` is a hash of the line's text and ``file_path``
+    is empty: the key doesn't depend on how the lines are divided into files, and
+    identical lines fall on the same side of a split.
     """
     lines = spark.read.text(feature_dir).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.lit("").alias("file_path"),
         F.xxhash64("value").alias("line_no"),
         F.col("value").alias("line"),
     )

@@ -28,6 +28,8 @@ def csv_view(spark: SparkSession, path: str, view: str | None = None) -> DataFra
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", False)
+        # Files of one folder must agree on their header; others would be read into wrong columns.
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -29,9 +29,10 @@ OUTCOME_HEADER = ["patient_id", "timestamp", "label"]
 OUTPUT_FIELDS = ["patient_id", "event_id", "event_description", "timestamp", "value", "label"]
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted run without comma or quote.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so that a long field needs no stack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A whole line made of such fields separated by commas.
-_LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+_LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # One field with the comma before it, applied to ',' || line so every field has one.
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 

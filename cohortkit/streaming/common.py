@@ -68,7 +68,8 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | str
     """All batches of a per-batch table (with a ``batch_id`` column); empty when none exist."""
     if not _is_dir(spark, table_dir):
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    return spark.read.option("basePath", table_dir).parquet(table_dir)
+    stored = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int")).schema
+    return spark.read.schema(stored).option("basePath", table_dir).parquet(table_dir)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -141,7 +141,8 @@ def stream_feature_refresh(spark: SparkSession, source_dir: str, out_dir: str, w
 
 def _read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/events"
-    return spark.read.option("basePath", path).parquet(path)
+    schema = f"{TYPED_EVENT_SCHEMA}, batch_id int, bucket int"
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def current_features(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -155,58 +156,41 @@ def current_features(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- landing CSV files ----------------------------------------------------------------------------
 
 def stream_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
-                          max_files_per_trigger: int | None = None, drain: bool = True) -> DataFrame:
-    """Parse landing files once all their lines have arrived, each file exactly once.
-
-    Arriving lines are staged per batch. A file is complete when it has line 1 and every line
-    number up to its largest, and no line of it arrived in the current batch (a file still
-    being delivered keeps receiving lines). Complete files not yet parsed are parsed from the
-    staged lines; their rows and rejects are written with the batch and the file is marked
-    done, so no later batch or restart parses it again.
-
-    With ``drain`` (the end of the available input counts as the end of every file), the
-    staged files that are complete by line numbers are parsed after the stream stops, as the
-    batch that would come next. If more lines arrive later, that real batch replaces the
-    drained output and re-decides every file it covered, so the drain never loses or repeats
-    a row.
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parse each landing line as soon as its file's header is known.
+
+    Headers are kept, one per file. A batch parses its own lines and those that have waited for a
+    header it brings; lines whose header is still missing wait in a table that the next batch reads.
+    So no file has to be complete, no parsed line is read again, and lines may come in any order. A
+    batch that is run again replaces what it wrote.
     """
-    stream = read_stream(spark, source_dir, "landing_lines", LINE_SCHEMA, max_files_per_trigger)
+    stream = read_stream(spark, source_dir, "landing_lines", LINE_SCHEMA, max_files_per_trigger) \
+        .select(*LINE_SCHEMA.names)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out_dir}/lines", batch_id)
-        _parse_complete_files(spark, out_dir, batch_id, settled_only=True)
+        write_batch(df.where("line_no = 1"), f"{out_dir}/headers", batch_id)
+        headers = read_batches(spark, f"{out_dir}/headers", LINE_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        waited = read_batches(spark, f"{out_dir}/waiting", LINE_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+        lines = df.where("line_no > 1").unionByName(waited.drop("batch_id")).persist()
+        write_batch(lines.join(headers, "file_path", "left_anti"), f"{out_dir}/waiting", batch_id)
+        ready = lines.join(headers, "file_path", "left_semi")
+        in_use = headers.join(lines.unionByName(df.where("line_no = 1")), "file_path", "left_semi")
+        parsed = ld.parse_landing(ready.unionByName(in_use).dropDuplicates(["file_path", "line_no"]))
+        write_batch(parsed.rows, f"{out_dir}/rows", batch_id)
+        write_batch(parsed.rejected_files, f"{out_dir}/rejected_files", batch_id)
+        write_batch(parsed.rejected_lines, f"{out_dir}/rejected_lines", batch_id)
+        lines.unpersist()
 
     run_available(stream.writeStream.foreachBatch(batch), f"{out_dir}/_checkpoint")
-    if drain:
-        staged = read_batches(spark, f"{out_dir}/lines", LINE_SCHEMA)
-        last = staged.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            _parse_complete_files(spark, out_dir, last + 1, settled_only=False)
     return landing_rows(spark, out_dir)
 
 
-def _parse_complete_files(spark: SparkSession, out_dir: str, batch_id: int, settled_only: bool) -> None:
-    staged = read_batches(spark, f"{out_dir}/lines", LINE_SCHEMA).where(F.col("batch_id") <= batch_id)
-    # Files done by earlier batches; this batch's own markers are ignored so a replay of the
-    # batch after a failure (or a real batch after a drain) recomputes the same decision.
-    done = read_batches(spark, f"{out_dir}/done", "file_path string") \
-        .where(F.col("batch_id") < batch_id).select("file_path")
-    pending = staged.join(done, "file_path", "left_anti")
-    stats = pending.groupBy("file_path").agg(
-        F.countDistinct("line_no").alias("n"), F.max("line_no").alias("last"),
-        F.min("line_no").alias("first"), F.max("batch_id").alias("latest"),
-    )
-    complete = (F.col("first") == 1) & (F.col("n") == F.col("last"))
-    if settled_only:
-        complete = complete & (F.col("latest") < batch_id)
-    write_batch(stats.where(complete).select("file_path"), f"{out_dir}/done", batch_id)
-    ready = spark.read.parquet(f"{out_dir}/done/batch_id={batch_id}")
-    lines = pending.join(ready, "file_path", "left_semi").drop("batch_id").dropDuplicates(["file_path", "line_no"])
-    parsed = ld.parse_landing(lines)
-    write_batch(parsed.rows, f"{out_dir}/rows", batch_id)
-    write_batch(parsed.rejected_files, f"{out_dir}/rejected_files", batch_id)
-    write_batch(parsed.rejected_lines, f"{out_dir}/rejected_lines", batch_id)
+def files_without_header(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files whose header has not come; their lines wait."""
+    waiting = read_batches(spark, f"{out_dir}/waiting", LINE_SCHEMA)
+    headers = read_batches(spark, f"{out_dir}/headers", LINE_SCHEMA)
+    return waiting.select("file_path").distinct().join(headers, "file_path", "left_anti")
 
 
 def landing_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/rows", LANDING_ROW_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/rows", LANDING_ROW_SCHEMA).drop("batch_id").dropDuplicates(["file_path", "line_no"])
