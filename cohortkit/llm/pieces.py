@@ -34,7 +34,7 @@ class TextEncoder:
     Pieces and words are forgotten when they have taken up ``remembered`` characters each.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 4_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 3_000_000):
         self.encode_words, self.remembered = encode_words, remembered
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
