@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.skew import hot_keys, salted_join
+
 # Ranges per model for the exact curve, and threshold bins for the binned area.
 ROC_RANGES = 1000
 AUC_BINS = 1000
@@ -94,6 +96,7 @@ def _curve(scores: DataFrame, ranges: int):
         _ratio(F.col("o_neg") + F.col("r_neg"), F.col("N")).alias("fpr"),
         _ratio(F.col("o_pos") + F.col("r_pos"), F.col("P")).alias("tpr"),
         (F.col("o_pos") + F.col("r_pos")).alias("cum_pos"),
+        (F.col("o_neg") + F.col("r_neg")).alias("cum_neg"),
         "pos", "neg", "P", "N",
     )
     return curve, totals
@@ -177,3 +180,49 @@ def auc_captions(auc: DataFrame) -> DataFrame:
         "model", "auc",
         F.format_string("%s: %.3f", F.col("model"), F.round(F.col("auc"), 3)).alias("caption"),
     )
+
+
+def auc_significance(scores: DataFrame, ranges: int = ROC_RANGES) -> DataFrame:
+    """DeLong's test for every two models: whether one ranks the same subjects better than the other.
+
+    ``scores`` has model, patient_id, score and label; of several rows of a subject in a model, that
+    with the highest score counts. Used are the subjects that both models score with equal labels.
+    A subject's credit is the share of the other class that it is ranked right against, ties half;
+    credits come from the running counts of the ROC curve, so no two subjects are compared.
+    """
+    one = scores.groupBy("model", "patient_id").agg(F.max(F.struct("score", "label")).alias("s")).select(
+        "model", "patient_id", "s.*")
+    other = one.select(F.col("model").alias("other"), "patient_id", F.col("score").alias("other_score"), "label")
+    pairs = one.join(other, ["patient_id", "label"]).where("model < other and label in (0.0, 1.0)")
+    sides = pairs.select(
+        F.struct(F.col("model").alias("a"), F.col("other").alias("b")).alias("pair"), "patient_id", "label",
+        F.explode(F.array(F.struct(F.lit("a").alias("side"), F.col("score").alias("score")),
+                          F.struct(F.lit("b").alias("side"), F.col("other_score").alias("score")))).alias("s"),
+    ).select(F.to_json(F.struct("pair", "s.side")).alias("model"), "pair", "s.side", "patient_id", "s.score", "label")
+    curve, _ = _curve(sides, ranges)
+    schema = ("model_a string, model_b string, positives bigint, negatives bigint, auc_a double, auc_b double, "
+              "difference double, std_error double, z double")
+    if curve is None:
+        return scores.sparkSession.createDataFrame([], schema)
+    place = F.struct("model", "score").alias("place")
+    credit = curve.withColumnRenamed("threshold", "score").select(
+        place, (F.col("pos") + F.col("neg")).alias("n"),
+        ((F.col("N") - F.col("cum_neg") + F.col("neg") / 2) / F.nullif("N", F.lit(0))).alias("of_positive"),
+        ((F.col("cum_pos") - F.col("pos") / 2) / F.nullif("P", F.lit(0))).alias("of_negative"),
+    )
+    rows = salted_join(sides.select(place, "pair", "side", "patient_id", "label"), credit.drop("n"), "place",
+                       hot_keys(credit, "place", "n"), ["patient_id"])
+    own = F.when(F.col("label") == 1.0, F.col("of_positive")).otherwise(F.col("of_negative"))
+    subjects = rows.groupBy("pair", "patient_id", "label").agg(
+        F.max(F.when(F.col("side") == "a", own)).alias("a"), F.max(F.when(F.col("side") == "b", own)).alias("b"))
+    is_pos, change = F.col("label") == 1.0, F.col("a") - F.col("b")
+    tested = subjects.groupBy("pair").agg(
+        F.count_if(is_pos).alias("positives"), F.count_if(~is_pos).alias("negatives"),
+        F.avg(F.when(is_pos, F.col("a"))).alias("auc_a"), F.avg(F.when(is_pos, F.col("b"))).alias("auc_b"),
+        F.var_samp(F.when(is_pos, change)).alias("v1"), F.var_samp(F.when(~is_pos, change)).alias("v0"),
+    ).where("positives >= 2 and negatives >= 2")
+    error = F.sqrt(F.col("v1") / F.col("positives") + F.col("v0") / F.col("negatives"))
+    return tested.select(
+        F.col("pair.a").alias("model_a"), F.col("pair.b").alias("model_b"), "positives", "negatives", "auc_a", "auc_b",
+        (F.col("auc_a") - F.col("auc_b")).alias("difference"), error.alias("std_error"),
+    ).withColumn("z", F.when(F.col("std_error") > 0, F.col("difference") / F.col("std_error")))

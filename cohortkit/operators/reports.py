@@ -240,3 +240,20 @@ def label_flip_audit(outcome_status_rows: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.coalesce(F.col("label"), F.lit("")))).alias("label_texts"),
     )
     return per_subject.where(F.col("label") != F.col("lenient_label"))
+
+
+def feature_drift(yearly: DataFrame) -> DataFrame:
+    """Each feature's share of subjects in every year: feature, event_year, subjects, year_subjects, prevalence.
+
+    ``yearly`` has the distinct subject_id, feature and event_year of the in-window events. The years,
+    one short list, are repeated for each feature, so that a missing year shows as 0.
+    """
+    per_year = yearly.groupBy("event_year").agg(F.countDistinct("subject_id").alias("year_subjects"))
+    years = per_year.agg(F.collect_list(F.struct("event_year", "year_subjects")).alias("years"))
+    grid = yearly.select("feature").distinct().crossJoin(F.broadcast(years)).select("feature", F.inline("years"))
+    seen = yearly.groupBy("feature", "event_year").agg(F.count(F.lit(1)).alias("subjects"))
+    subjects = F.coalesce("subjects", F.lit(0))
+    return grid.join(seen, ["feature", "event_year"], "left").select(
+        "feature", "event_year", subjects.alias("subjects"), "year_subjects",
+        (subjects / F.col("year_subjects")).alias("prevalence"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.parsing import seeded_bucket
 from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
+from cohortkit.operators import follow_up as fu
 from cohortkit.operators import reports as rp
 from cohortkit.operators import typing as ty
 from cohortkit.operators import vectors as ve
@@ -30,7 +31,7 @@ from cohortkit.sources.libsvm import parse_libsvm
 from cohortkit.sources import csv as cv
 from cohortkit.sources import landing as ld
 from cohortkit.streaming import jobs as sj
-from cohortkit.workspace import run_dir
+from cohortkit.workspace import run_dir, stored
 
 WINDOW_DAYS = 2000
 GAP_DAYS = 30
@@ -469,3 +470,32 @@ def window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_flip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects whose label depends on reading only the exact text '1' as an outcome."""
     return rp.label_flip_audit(ty.outcome_status(tb.raw_outcomes(spark, data_dir)))
+
+
+# --- change over time -------------------------------------------------------------------------
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subjects with each feature in every event year, to show codes that appear or vanish."""
+    window = observation_window(spark, data_dir)
+    yearly = window.select("subject_id", F.col("code").alias("feature"), F.year("event_date").alias("event_year")).distinct()
+    return rp.feature_drift(stored(yearly, "feature_years"))
+
+
+def survival_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curve after the first occurrence of each diagnosis code."""
+    s = Study(spark, data_dir)
+    return fu.survival_by_code(co.route(s.events, "diagnosis"), fu.with_deaths(s.index(), s.outcomes))
+
+
+def monthly_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of an early warning, written as a table: features at each month start, and
+    whether the subject dies within the next 30 days."""
+    s = Study(spark, data_dir)
+    index = s.index()
+    panel = fu.monthly_panel(s.events, fu.with_deaths(index, s.outcomes), fe.hot_subjects(index), s.window_days)
+    return stored(panel, "monthly_risk_panel")
+
+
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model ranks the hold-out subjects better than another, for every two models."""
+    return me.auc_significance(tb.holdout_scores(spark, data_dir))

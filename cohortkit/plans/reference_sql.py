@@ -306,3 +306,60 @@ SELECT patient_id AS subject_id, max(typed_label) AS label,
 FROM oc_status WHERE status = 'valid'
 GROUP BY patient_id
 HAVING max(typed_label) <> max(CASE WHEN lower(trim(label, (SELECT w FROM ws))) IN ('1', '1.0', 'true', 'y', 'yes') THEN 1.0 ELSE 0.0 END)""")
+
+# --- change over time ------------------------------------------------------------------------
+
+FEATURE_DRIFT_SQL = _q("""
+, seen AS (SELECT DISTINCT subject_id, code, year(event_date) AS y FROM win),
+years AS (SELECT y, count(DISTINCT subject_id) AS n FROM seen GROUP BY y)
+SELECT f.code AS feature, CAST(t.y AS INTEGER) AS event_year, count(s.subject_id) AS subjects, t.n AS year_subjects,
+       count(s.subject_id) / t.n AS prevalence
+FROM (SELECT DISTINCT code FROM seen) f CROSS JOIN years t LEFT JOIN seen s ON s.code = f.code AND s.y = t.y
+GROUP BY f.code, t.y, t.n""".lstrip("\n"))
+SURVIVAL_BY_DIAGNOSIS_SQL = _q("""
+, followed AS (
+  SELECT r.code, r.subject_id, i.index_date - min(r.event_date) AS d,
+         r.subject_id IN (SELECT subject_id FROM positive) AS died
+  FROM routed r JOIN idx i ON r.subject_id = i.subject_id
+  WHERE r.family = 'diagnosis' GROUP BY r.code, r.subject_id, i.index_date),
+deaths AS (SELECT code, d, count(*) AS deaths FROM followed WHERE died AND d >= 0 GROUP BY code, d),
+risk AS (SELECT x.code, x.d, x.deaths, count(*) AS at_risk
+         FROM deaths x JOIN followed f ON f.code = x.code AND f.d >= x.d GROUP BY x.code, x.d, x.deaths)
+SELECT code, CAST(d AS INTEGER) AS day, at_risk, deaths,
+       product(1 - deaths / at_risk) OVER (PARTITION BY code ORDER BY d) AS survival
+FROM risk""".lstrip("\n"))
+MONTHLY_RISK_PANEL_SQL = _q("""
+, landmarks AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT min(event_date) FROM events)),
+                                     (SELECT max(index_date) FROM idx), INTERVAL 1 MONTH)) AS DATE) AS day),
+at_risk AS (
+  SELECT i.subject_id, l.day,
+         CASE WHEN i.index_date - l.day > 30 THEN 0.0
+              WHEN i.subject_id IN (SELECT subject_id FROM positive) THEN 1.0 END AS label
+  FROM idx i JOIN landmarks l ON l.day < i.index_date)
+SELECT r.subject_id, a.day AS landmark_date, CAST(a.label AS DOUBLE) AS label, r.code AS feature,
+       CASE WHEN r.family = 'lab' THEN avg(r.value) ELSE CAST(count(*) AS DOUBLE) END AS value
+FROM routed r JOIN at_risk a ON r.subject_id = a.subject_id
+WHERE r.family IS NOT NULL AND a.label IS NOT NULL AND (a.day - r.event_date) BETWEEN 1 AND 2000
+GROUP BY r.subject_id, a.day, a.label, r.family, r.code""".lstrip("\n"))
+AUC_SIGNIFICANCE_SQL = """
+WITH one AS (SELECT model, patient_id, max({'s': score, 'l': label}) AS x FROM holdout_scores GROUP BY model, patient_id),
+used AS (
+  SELECT a.model AS model_a, b.model AS model_b, a.x.l AS label, a.x.s AS score_a, b.x.s AS score_b,
+         row_number() OVER () AS id
+  FROM one a JOIN one b ON a.patient_id = b.patient_id AND a.x.l = b.x.l AND a.model < b.model),
+credit AS (
+  SELECT u.model_a, u.model_b, u.label, u.id,
+         avg(CASE WHEN u.score_a = o.score_a THEN 0.5 WHEN (u.score_a > o.score_a) = (u.label = 1.0) THEN 1.0 ELSE 0.0 END) AS a,
+         avg(CASE WHEN u.score_b = o.score_b THEN 0.5 WHEN (u.score_b > o.score_b) = (u.label = 1.0) THEN 1.0 ELSE 0.0 END) AS b
+  FROM used u JOIN used o ON u.model_a = o.model_a AND u.model_b = o.model_b AND u.label <> o.label
+  GROUP BY u.model_a, u.model_b, u.label, u.id),
+tested AS (
+  SELECT model_a, model_b, count(*) FILTER (WHERE label = 1.0) AS positives, count(*) FILTER (WHERE label = 0.0) AS negatives,
+         avg(a) FILTER (WHERE label = 1.0) AS auc_a, avg(b) FILTER (WHERE label = 1.0) AS auc_b,
+         sqrt(var_samp(a - b) FILTER (WHERE label = 1.0) / count(*) FILTER (WHERE label = 1.0)
+              + var_samp(a - b) FILTER (WHERE label = 0.0) / count(*) FILTER (WHERE label = 0.0)) AS std_error
+  FROM credit GROUP BY model_a, model_b)
+SELECT model_a, model_b, positives, negatives, auc_a, auc_b, auc_a - auc_b AS difference, std_error,
+       CASE WHEN std_error > 0 THEN (auc_a - auc_b) / std_error END AS z
+FROM tested WHERE positives >= 2 AND negatives >= 2"""

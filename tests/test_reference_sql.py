@@ -56,6 +56,10 @@ CASES = [
     ("csv_view_names", c.csv_view_names, rs.CSV_VIEW_NAMES_SQL),
     ("window_sensitivity", c.window_sensitivity, rs.WINDOW_SENSITIVITY_SQL),
     ("label_flip_audit", c.label_flip_audit, rs.LABEL_FLIP_AUDIT_SQL),
+    ("feature_drift", c.feature_drift, rs.FEATURE_DRIFT_SQL),
+    ("survival_by_diagnosis", c.survival_by_diagnosis, rs.SURVIVAL_BY_DIAGNOSIS_SQL),
+    ("monthly_risk_panel", c.monthly_risk_panel, rs.MONTHLY_RISK_PANEL_SQL),
+    ("auc_significance", c.auc_significance, rs.AUC_SIGNIFICANCE_SQL),
 ]
 
 
