@@ -16,36 +16,55 @@ MARKS = ".,;:!?)"
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No word has a character with white space after it, so these pieces are cut into words separately.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Without this, each space of a text starts a piece.
+LONG_SPACE = re.compile(r" \s").search
 #: Characters of texts whose new pieces are encoded together.
 TOGETHER = 1 << 20
 
 
+def key_of(text: str) -> str:
+    """How pieces and words are remembered: one space before them is left out, all others stand behind a space."""
+    return text[1:] if text[0] == " " and not text[1:2].isspace() else " " + text
+
+
+def text_of(key: str) -> str:
+    return key[1:] if key[:1] == " " else " " + key
+
+
+def cut(text: str) -> list[str]:
+    """Keys of the pieces of a text."""
+    if LONG_SPACE(text):
+        return list(map(key_of, PIECE.findall(text)))
+    pieces = text.split(" ")
+    pieces[0] = " " + pieces[0]
+    return pieces
+
+
 def split_words(piece: str) -> list[str]:
-    """The matches of PATTERN in a piece; most are letters, and perhaps a space before or a mark behind."""
+    """Keys of the matches of PATTERN in a piece, given by its key; most are letters with marks behind."""
     letters = piece.rstrip(MARKS)
-    if letters.removeprefix(" ").isalpha():
-        return [letters, piece[len(letters) :]] if len(letters) < len(piece) else [piece]
-    return FIND_WORDS(piece)
+    if letters.isalpha():
+        return [letters, " " + piece[len(letters) :]]
+    return list(map(key_of, FIND_WORDS(text_of(piece))))
 
 
 class TextEncoder:
     """Encodes texts through ``encode_words``, which gets new words and returns bytes for each.
 
-    Pieces and words are forgotten when they have taken up ``remembered`` characters each.
+    Pieces and words are forgotten when they have taken up ``remembered`` characters.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 3_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 4_000_000):
         self.encode_words, self.remembered = encode_words, remembered
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.piece_size = self.word_size = 0
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The encoded words of each text, joined; nothing for null."""
         waiting: list[list[str]] = []
         size = 0
         for text in texts:
-            waiting.append(PIECE.findall(text or ""))
+            waiting.append(cut(text or ""))
             size += len(text or "")
             if size >= TOGETHER:
                 yield from self._encode(waiting)
@@ -53,20 +72,15 @@ class TextEncoder:
         yield from self._encode(waiting)
 
     def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if self.piece_size > self.remembered:
-            self.pieces, self.piece_size = {}, 0
-        new = list(set().union(*texts).difference(self.pieces))
-        self.pieces.update(zip(new, self._encode_pieces(new)))
-        self.piece_size += sum(map(len, new))
+        if self.size > self.remembered:
+            self.known, self.size = {}, 0
+        known = self.known
+        new = set().union(*texts).difference(known)
+        split = {piece: split_words(piece) for piece in new if not piece.isalpha()}
+        words = list(new.difference(split).union(*split.values()).difference(known))
+        known.update(zip(words, self.encode_words(list(map(text_of, words)))))
+        find = known.__getitem__
+        known.update([(piece, b"".join(map(find, of_piece))) for piece, of_piece in split.items()])
+        self.size += sum(map(len, words)) + sum(map(len, split))
         for pieces in texts:
-            yield b"".join(map(self.pieces.__getitem__, pieces))
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if self.word_size > self.remembered:
-            self.words, self.word_size = {}, 0
-        split = list(map(split_words, pieces))
-        new = list(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self.encode_words(new)))
-        self.word_size += sum(map(len, new))
-        of_word = self.words.__getitem__
-        return [of_word(words[0]) if len(words) == 1 else b"".join(map(of_word, words)) for words in split]
+            yield b"".join(map(find, pieces))

@@ -9,7 +9,6 @@ all ids of its shard. Shards are in order of document id.
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,28 +32,27 @@ HEADER = struct.Struct("<IHBH")
 
 SEGMENT_SCHEMA = "shard int, start long, doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
+#: The character by which a byte-level vocabulary writes each byte: printable ones stand for themselves.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
 
 def text_encoder(tokenizer_file: str) -> TextEncoder:
     """Encodes texts into ids of a byte-level tokenizer as little-endian 32-bit integers.
 
-    New words go to the tokenizer as one text, a line each: no other word has the id of a line feed.
+    Special tokens in a text are ordinary text.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    line_feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
+    tokenize = Tokenizer.from_file(tokenizer_file).model.tokenize
 
     def encode_words(words: list[str]) -> list[bytes]:
-        in_line = [i for i, word in enumerate(words) if word[0] == " " and not word.isspace()]
-        alone = [i for i, word in enumerate(words) if word[0] != " " or word.isspace()]
-        lines = tokenizer.encode_batch_fast(["\n".join([words[i] for i in in_line])], add_special_tokens=False)[0].ids
-        packed, ends = np.array(lines, dtype="<u4"), np.flatnonzero(np.array([*lines, line_feed]) == line_feed)
-        data, out = packed.tobytes(), [b""] * len(words)
-        for i, start, end in zip(in_line, [-1, *ends.tolist()], ends.tolist(), strict=False):
-            out[i] = data[4 * start + 4 : 4 * end]
-        for i, encoded in zip(alone, tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)):
-            out[i] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return out
+        # Byte 255 is in no UTF-8 text, so it can stand between words.
+        written = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(BYTE_CHARACTERS).split("\xff")
+        ids, ends = [], [0]
+        for word in written:
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        data = np.array(ids, dtype="<u4").tobytes()
+        return [data[4 * start : 4 * end] for start, end in zip(ends, ends[1:])]
 
     return TextEncoder(encode_words)
 
