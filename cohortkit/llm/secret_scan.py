@@ -1,13 +1,16 @@
 """Secrets in documents: known forms, and long strings that look random.
 
 Known forms are assignments such as ``token = "..."``, access key ids and long hexadecimal runs.
-Other strings of letters and digits go through a test battery for the encoding they seem to use:
+Other strings of letters and digits go through a test battery for the encoding they seem to use, the
+smallest alphabet that has all their characters:
 
-* chi-squared uniformity: random strings repeat symbols less than ordinary text. The p-value is the
-  chance that text with usual letter frequencies repeats symbols as little as this string does, so
-  longer strings can give stronger evidence;
-* runs above and below the middle of the alphabet, and serial correlation of neighbours: a string
-  that fails either is regular (``0123456789abcdef``), not random.
+* chi-squared uniformity of the symbol counts over that alphabet, runs above and below its middle, and
+  serial correlation of neighbours: a string that fails one of them is regular
+  (``0123456789abcdef``), not random;
+* likelihood ratio: how much more probable the string is as random symbols of that alphabet than as an
+  ordinary identifier, which has usual letter pairs and keeps letters and digits together. Ordinary
+  strings reach a ratio of x with a chance of at most 1/x, which gives the p-value. Longer strings and
+  letters confined to a small alphabet are stronger evidence.
 
 Over many documents some ordinary strings get small p-values. Benjamini-Hochberg thresholds, set for
 each length class over all documents, hold the expected share of false finds.
@@ -52,9 +55,22 @@ ALPHABETS = (
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_",
 )
-#: Chances that two and that three letters drawn from ordinary text are the same.
-SAME_TWO, SAME_THREE = 0.066, 0.0059
-#: A string fails the runs or the serial-correlation test beyond this many standard deviations.
+#: Rarity of letter pairs in ordinary words and identifiers, a to z: after the letter of the row, the
+#: letter of the column has a chance of about 2 to the power of minus the digit.
+LETTER_PAIRS = """
+    64448758596343959333677769 35464787458377469446499848 37663783594467279563579969 46652677398466469545577879
+    47445568798553756324766579 47664369289476379455498979 47662654498464569445578987 27662787397666379464588969
+    56455659898442459543969695 39562687464777358747377777 46562666378475668544675968 37652688398477369854578959
+    35762798398657339756589959 47433538496676469743568979 65447668696442549354465699 38673686498487449354587949
+    67677777699675775556176999 37552768397656369444567969 58573775496677558742487969 47562684398667469445587958
+    54564669599343649343899899 26781777399767579667987988 37663675298574469346776699 56364686388657639652777448
+    55454577598554528533666766 47661777389667468767797555
+""".split()
+#: Chances in ordinary identifiers that a letter, a digit or a separator (columns) follows each of them (rows).
+KIND_PAIRS = ((0.84, 0.06, 0.10), (0.10, 0.80, 0.10), (0.70, 0.25, 0.05))
+#: Chance that neighbouring letters of an ordinary identifier in mixed case differ in case.
+CASE_CHANGE = 1 / 3
+#: A string fails the uniformity, the runs or the serial-correlation test beyond this many standard deviations.
 REGULAR = 3.0
 #: p-values are counted in steps of a tenth of a power of ten, down to 1e-30.
 STEPS = 300
@@ -76,8 +92,38 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _ordinary_pairs() -> tuple[np.ndarray, np.ndarray]:
+    """log2 chances in ordinary identifiers of each first symbol, and of each symbol after each other.
+
+    Symbols are numbered as in the largest alphabet. Upper and lower case count as the same letter.
+    """
+    symbols = ALPHABETS[-1]
+    kind = np.array([0 if c.isalpha() else 1 if c.isdigit() else 2 for c in symbols])
+    letter = np.array([ord(c.lower()) - ord("a") if c.isalpha() else 0 for c in symbols])
+    pairs = 2.0 ** -np.array([[int(digit) for digit in row] for row in LETTER_PAIRS])
+    pairs /= pairs.sum(axis=1, keepdims=True)
+    first = np.where(kind == 0, pairs.mean(axis=0)[letter], np.where(kind == 1, 1 / 10, 1 / 4))
+    within = np.where((kind[:, None] == 0) & (kind == 0), pairs[letter[:, None], letter], first)
+    return np.log2(first / 3), np.log2(np.array(KIND_PAIRS)[kind[:, None], kind] * within)
+
+
+FIRST_BITS, PAIR_BITS = _ordinary_pairs()
+SYMBOL = {c: i for i, c in enumerate(ALPHABETS[-1])}
+
+
+def ordinary_bits(value: str) -> float:
+    """log2 of the chance of ``value`` among ordinary identifiers of its length."""
+    at = [SYMBOL[c] for c in value]
+    upper = [c.isupper() for c in value if c.isalpha()]
+    changes = sum(a != b for a, b in zip(upper, upper[1:]))
+    bits = FIRST_BITS[at[0]] + PAIR_BITS[at[:-1], at[1:]].sum() - 2  # a quarter each: upper, lower; half: mixed case
+    if changes:
+        bits += changes * math.log2(CASE_CHANGE) + (len(upper) - 1 - changes) * math.log2(1 - CASE_CHANGE)
+    return float(bits)
+
+
 def text_likeness(value: str) -> float:
-    """Chance that ordinary text looks as random as ``value``; 1 for a regular string."""
+    """Chance that an ordinary identifier looks as random as ``value``; 1 for a regular string."""
     symbols = set(value)
     alphabet = next((a for a in ALPHABETS if symbols <= set(a)), None)
     if alphabet is None:
@@ -93,12 +139,13 @@ def text_likeness(value: str) -> float:
     runs_z = (runs - 1 - spread / n) / math.sqrt(max(1e-9, spread * (spread - n) / (n * n * (n - 1))))
     centred = at - at.mean()
     serial_z = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) * math.sqrt(n)
-    if abs(runs_z) > REGULAR or abs(serial_z) > REGULAR:
+    free = len(alphabet) - 1
+    chi_squared = float((np.bincount(at.astype(int)) ** 2).sum()) * len(alphabet) / n - n
+    uniform_z = ((chi_squared / free) ** (1 / 3) - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free))
+    if uniform_z > REGULAR or abs(runs_z) > REGULAR or abs(serial_z) > REGULAR:
         return 1.0
-    repeats = sum(c * (c - 1) for c in np.bincount(at.astype(int)))
-    pairs = n * (n - 1)
-    variance = 2 * pairs * (SAME_TWO - SAME_TWO**2) + 4 * pairs * (n - 2) * (SAME_THREE - SAME_TWO**2)
-    return 0.5 * math.erfc((pairs * SAME_TWO - repeats) / math.sqrt(2 * variance))
+    # The alphabet is chosen by the string, so each of the alphabets gets an equal share of the chance.
+    return min(1.0, len(ALPHABETS) * 2.0 ** min(0.0, ordinary_bits(value) + n * math.log2(len(alphabet))))
 
 
 def random_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:

@@ -245,6 +245,24 @@ def test_secrets(spark, docs, none):
     assert secret_scan.scan_secrets(none).count() == 0 and secret_scan.scan_secrets(docs).count() == len(TEXTS)
 
 
+def test_random_keys_of_each_encoding_among_identifiers(spark):
+    # Made-up keys and identifiers.
+    rng = np.random.default_rng(6)
+    base32, base64 = secret_scan.ALPHABETS[2], secret_scan.ALPHABETS[5]
+    forms = [("0123456789ABCDEF", 20), ("0123456789ABCDEF", 64), ("0123456789abcdef", 24), (base32, 26), (base32, 52), (base64, 24), (base64, 43)]
+    keys = ["".join(rng.choice(list(symbols), n)) for symbols, n in forms for _ in range(20)]
+    words = "account buffer customer delivery encoding fecha gateway handler invoice journal kunde largeur message network order".split()
+    plain = []
+    for i in range(3000):
+        a, b, c = rng.choice(words, 3)
+        plain.append([f"{a}_{b}_{c}_{i:04}", f"{a}{b.title()}{c.title()}{i:04}", f"{a}-{b}-2024-01-{i:04}", f"{a}/{b}{i % 7}/{c}".upper() + "/V2", f"a{10**19 + i * 7919}"][i % 5])
+    rows = [(value, value in keys) for value in keys + plain]
+    found = secret_scan.scan_secrets(spark.createDataFrame([(f"see {v} here", v, k) for v, k in rows], "text string, value string, is_key boolean"))
+    got = Counter((r.is_key, r.secrets.spans != []) for r in found.collect())
+    assert got[True, True] >= 0.95 * len(keys)
+    assert got[False, True] <= 0.05 * len(keys)
+
+
 def test_text_scores(docs, none):
     training = docs.withColumn("training", F.col("doc_id") % 2 == 1)
     got = lm_scoring.score(training, "training").collect()
