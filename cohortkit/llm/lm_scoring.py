@@ -1,19 +1,23 @@
 """Log probabilities of texts under a hashed maximum-entropy model of word n-grams.
 
 The model predicts each word from the one before (bigram), the one before that (skip) and both
-(trigram). Features are hashed to rows of weights. The softmax is factored: first over classes of
-words, then over the words of the class, so that a word costs two small softmaxes. Words outside the
-model's vocabulary share one entry and split its probability by their smoothed counts, which makes
-the probabilities of all words add up to one.
+(trigram). A word is reached by left-or-right decisions in a binary tree in which frequent words have
+short ways. Each decision starts from the word counts, and adds a weight for each of the three
+features; pairs of feature and decision are hashed to the weights. The first decisions are about the
+word's ending, which tells much about its language and its part of speech. Every word counts as context,
+common words by themselves and others by their ending, and every word gets its probability from its
+context: frequent words have a leaf of their own, the others share the leaf of their ending and split
+its probability by smoothed counts. The probabilities of all words add up to one. The numbers of leaves and of weights grow with the square root of the number of distinct words.
 
 Training passes the weights to every partition, takes gradient steps on all its words there, and
-averages the rows of weights by how often each was used. Word counts cover the whole training text;
-counts of rare words are joined to the documents, so nothing that grows with the corpus is sent
+averages the weights by how often each was used. Word counts cover the whole training text; counts of
+rare words are joined to the documents, so nothing that grows in proportion to the corpus is sent
 anywhere whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -27,20 +31,23 @@ from pyspark.sql import functions as F
 from cohortkit.llm.scratch import rewritten
 from cohortkit.llm.text import space_words
 
-CLASSES, PER_CLASS = 16, 32
-VOCABULARY = CLASSES * PER_CLASS
-#: Word number 0 stands for all words outside the vocabulary; BEGIN for the place before a text.
-OTHER, BEGIN = 0, VOCABULARY
-#: Rows of class weights; hashed features of the two softmaxes.
-CLASS_ROWS, WORD_ROWS = 1 << 14, 1 << 10
+#: Words with a leaf of their own, and weights, for each unit of the square root of the distinct words.
+OWN_LEAVES, WEIGHTS = 256, 1024
+#: Words with a leaf of their own for each leaf that other words share.
+PER_SHARED = 16
+#: Bytes of a word's ending. Words seen less often than ``COMMON`` count as context by their ending.
+ENDING, COMMON = 2, 100
+#: Stands for the place before a text.
+BEGIN = np.uint64(0x5851F42D4C957F2D)
 #: The end of a text is a word, too.
 END = b""
 SMOOTHING = 0.1
-#: Words whose counts every task gets; counts of the others are joined.
-FREQUENT = 1 << 18
 #: Words that are scored, or make one gradient step, together.
-STEP = 1 << 15
-ABSENT = np.float32(-1e4)
+STEP = 1 << 14
+#: More than the longest way in the tree.
+MOST_DECISIONS = np.uint8(255)
+#: Weights that are averaged together, and the fewest training words for each weight in a partition.
+SLICE, WORDS_PER_WEIGHT = 1 << 14, 4
 
 
 HASH = xxhash.xxh64_intdigest
@@ -51,23 +58,16 @@ def tokens(text: str | None) -> list[bytes]:
     return [*space_words(text), END]
 
 
-@dataclass
-class Weights:
-    """Weights of the class and the word softmax, one row per hashed feature."""
-
-    classes: np.ndarray
-    words: np.ndarray
-
-    @classmethod
-    def start(cls) -> Weights:
-        return cls(np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((WORD_ROWS * CLASSES, PER_CLASS), np.float32))
+def grown(n_distinct: int, unit: int) -> int:
+    """``unit`` times the square root of the number of distinct words, as the next power of two."""
+    return 1 << math.ceil(math.log2(unit * math.sqrt(max(1, n_distinct))))
 
 
 class WordTable:
     """Facts about words, worked out once for each word as long as it is remembered."""
 
-    def __init__(self, facts_of: Callable[[np.ndarray], list[np.ndarray]], remembered: int = 1 << 18):
-        """``facts_of`` gets hashes of words and returns arrays of what is known about each."""
+    def __init__(self, facts_of: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], remembered: int = 1 << 18):
+        """``facts_of`` gets hashes of words and of their endings, and returns arrays of what is known about each."""
         self.facts_of, self.remembered = facts_of, remembered
         self.place: dict[bytes, int] = {}
         self.facts: list[np.ndarray] = []
@@ -78,7 +78,7 @@ class WordTable:
         new = list(set(words).difference(self.place))
         first = len(self.place)
         self.place.update(zip(new, range(first, first + len(new))))
-        for i, fact in enumerate(self.facts_of(hashes(new)) if new else ()):
+        for i, fact in enumerate(self.facts_of(hashes(new), endings(new)) if new else ()):
             if i == len(self.facts):
                 self.facts.append(np.zeros(self.remembered, dtype=fact.dtype))
             if first + len(new) > len(self.facts[i]):
@@ -90,27 +90,84 @@ class WordTable:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the most frequent words by falling count; word ``i`` of the model is entry ``i - 1``."""
+    """Sorted hashes of the words with leaves of their own, their counts, and the tree over all leaves.
+
+    The leaves that other words share follow; ``shared`` has the smoothed count of all words of each.
+    ``parent`` leads from each leaf and decision to the decision above it, the last one being the root;
+    ``right`` tells on which side it is, ``prior`` the log odds of the right side by counts, ``depth``
+    the number of decisions above, and ``keys`` are hashes of the decisions.
+    """
 
     hashes: np.ndarray
+    counts: np.ndarray
+    shared: np.ndarray
+    parent: np.ndarray
+    right: np.ndarray
+    prior: np.ndarray
+    depth: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, endings: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> Vocabulary:
+        order = np.argsort(words)
+        groups = np.append(endings[order] % len(shared), np.arange(len(shared)))
+        return cls(words[order], counts[order], shared, *_tree(np.append(counts[order] + SMOOTHING, shared), groups))
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        """Numbers in the model of words, given by their hashes."""
-        order = np.argsort(self.hashes)
-        at = find(self.hashes[order], words)
-        return np.where(at >= 0, np.append(order, -1)[at] + 1, OTHER)
+    def places(self, words: np.ndarray, endings: np.ndarray) -> list[np.ndarray]:
+        """Leaves of words, given by their hashes, and what they are as context: common words
+        themselves, others their endings."""
+        at = find(self.hashes, words)
+        common = np.append(self.counts >= COMMON, False)[at]
+        return [np.where(at >= 0, at, len(self.hashes) + endings % len(self.shared)), np.where(common, words, endings)]
 
-    def absent(self) -> tuple[np.ndarray, np.ndarray]:
-        """Amounts added to the class and word scores so that entries without a word get no probability."""
-        missing = np.arange(VOCABULARY) > len(self.hashes)
-        words = np.where(missing, ABSENT, np.float32(0)).reshape(CLASSES, PER_CLASS)
-        return words.max(axis=1), words
+
+def _tree(mass: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Parents, sides, prior log odds, depths and keys of a tree over leaves of the given mass.
+
+    It is a Huffman tree of endings, each of which is a Huffman tree of its leaves.
+    """
+    n = len(mass)
+    parent, right, prior = [0] * (2 * n - 1), [False] * (2 * n - 1), [0.0] * (2 * n - 1)
+    made = n
+
+    def joined(nodes: list[int], light: list[float]) -> tuple[int, float]:
+        """The top of a tree over nodes of rising mass, and its mass."""
+        nonlocal made
+        first, heavy, leaf, inner = made, [], 0, 0
+        for _ in range(len(nodes) - 1):
+            pair = []
+            for side in (False, True):
+                if inner == len(heavy) or leaf < len(nodes) and light[leaf] <= heavy[inner]:
+                    child, weight, leaf = nodes[leaf], light[leaf], leaf + 1
+                else:
+                    child, weight, inner = first + inner, heavy[inner], inner + 1
+                parent[child], right[child] = made, side
+                pair.append(weight)
+            heavy.append(sum(pair))
+            prior[made] = math.log(pair[1] / pair[0])
+            made += 1
+        return (made - 1, heavy[-1]) if heavy else (nodes[0], light[0])
+
+    order = np.lexsort((mass, endings))
+    cuts = [0, *(np.flatnonzero(np.diff(endings[order])) + 1).tolist(), n]
+    leaves, light = order.tolist(), mass[order].tolist()
+    tops = sorted((joined(leaves[a:b], light[a:b]) for a, b in zip(cuts, cuts[1:])), key=lambda top: top[1])
+    joined(*map(list, zip(*tops)))
+    depth = [0] * (2 * n - 1)
+    for node in range(2 * n - 3, -1, -1):
+        depth[node] = depth[parent[node]] + 1
+    keys = np.arange(2 * n - 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return np.array(parent, np.int32), np.array(right), np.array(prior, np.float32), np.array(depth, np.uint8), keys
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
     return np.array([HASH(word) for word in words], dtype=np.uint64).view(np.int64)
 
 
+def endings(words: list[bytes]) -> np.ndarray:
+    return hashes([word[-ENDING:] for word in words])
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Place of each value in the sorted array ``ordered``, -1 if it isn't there."""
     if not len(ordered):
@@ -119,84 +176,91 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, -1)
 
 
-def features(numbers: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Rows of class weights, and of word weights within a class, for each word; texts begin at ``starts``."""
-    before = np.append(BEGIN, numbers[:-1])
+def features(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bigram, skip and trigram context of each word; texts begin at ``starts``."""
+    before = np.append(BEGIN, words[:-1].view(np.uint64))
     before[starts] = BEGIN
     skip = np.append(BEGIN, before[:-1])
     skip[starts] = BEGIN
-    half = CLASS_ROWS // 2
-    both = (before * 0x9E3779B1 + skip * 0x85EBCA77 >> 7) % half
-    return [before, 1024 + skip, half + both], [before % WORD_ROWS, (before * 31 + skip * 17 + 513) % WORD_ROWS]
-
-
-def _scores(weights: np.ndarray, rows: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
-    """Sums of the rows of weights, at most 0 in each line."""
-    scores = weights[rows[0]]
-    for row in rows[1:]:
-        scores += weights[row]
-    if extra.any():
-        scores += extra
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores
-
-
-def _log_softmax(weights: np.ndarray, rows: list[np.ndarray], extra: np.ndarray, target: np.ndarray) -> np.ndarray:
-    scores = _scores(weights, rows, extra)
-    wanted = scores[np.arange(len(target)), target]
-    return wanted - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-
-def log_probabilities(weights: Weights, numbers: np.ndarray, starts: np.ndarray, absent: tuple) -> np.ndarray:
-    """Natural log probability of each word number given the words before it."""
-    in_class, in_word = features(numbers, starts)
-    out = np.empty(len(numbers))
-    for low in range(0, len(numbers), STEP):
-        part = slice(low, low + STEP)
-        group, member = np.divmod(numbers[part], PER_CLASS)
-        rows = [r[part] * CLASSES + group for r in in_word]
-        out[part] = _log_softmax(weights.classes, [r[part] for r in in_class], absent[0], group)
-        out[part] += _log_softmax(weights.words, rows, absent[1][group] if absent[1].any() else absent[1], member)
+    return [before, skip * np.uint64(0x9E3779B97F4A7C15), before * np.uint64(0xC2B2AE3D27D4EB4F) + skip]
+
+
+def _by_depth(tree: Vocabulary, leaves: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple]:
+    """Parts of the words, those with the longest ways first: their places, leaves and contexts."""
+    for low in range(0, len(leaves), STEP):
+        order = low + np.argsort(MOST_DECISIONS - tree.depth[leaves[low : low + STEP]], kind="stable")
+        yield order, leaves[order], [context[order] for context in contexts]
+
+
+def _decisions(weights: np.ndarray, tree: Vocabulary, leaves: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple]:
+    """From the leaves up, for the first words, which have a decision left: the weights used, the log
+    odds of the right side, and whether the word is there."""
+    shift = np.uint64(64 - (len(weights) - 1).bit_length())
+    node, ways = leaves, np.bincount(tree.depth[leaves], minlength=1)
+    for n in len(leaves) - np.cumsum(ways)[:-1]:
+        node = node[:n]
+        up = tree.parent[node]
+        key, slots, odds = tree.keys[up], [], tree.prior[up]
+        for context in contexts:
+            slot = context[:n] ^ key
+            slot *= np.uint64(0x9E3779B97F4A7C15)
+            slot >>= shift
+            slots.append(slot.view(np.int64))
+            odds += weights[slots[-1]]
+        yield slots, np.clip(odds, -60, 60, out=odds), tree.right[node]
+        node = up
+
+
+def log_probabilities(weights: np.ndarray, tree: Vocabulary, leaves: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    """Natural log probability of each leaf given the words before it."""
+    out = np.zeros(len(leaves))
+    for places, own, before in _by_depth(tree, leaves, contexts):
+        total = np.zeros(len(own))
+        for _, odds, right in _decisions(weights, tree, own, before):
+            odds *= 1 - 2 * right.astype(np.float32)
+            np.exp(odds, out=odds)
+            odds += 1
+            total[: len(odds)] -= np.log(odds, out=odds)
+        out[places] = total
     return out
 
 
-def _descend(weights: np.ndarray, used: np.ndarray, rows: list[np.ndarray], target: np.ndarray, extra: np.ndarray, rate: float) -> None:
-    """One gradient step; a row moves by the mean gradient of the words that use it."""
-    gradient = _scores(weights, rows, extra)
-    np.exp(gradient, out=gradient)
-    gradient /= gradient.sum(axis=1, keepdims=True)
-    gradient[np.arange(len(target)), target] -= 1
-    for row in rows:
-        order = np.argsort(row.astype(np.uint16), kind="stable")  # 16-bit numbers are sorted by radix
-        ordered = row[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        at, n = ordered[first], np.diff(np.append(first, len(row)))
-        weights[at] -= rate * np.add.reduceat(gradient[order], first) / (n[:, None] + 5)
-        used[at] += n
+def descend(weights: np.ndarray, used: np.ndarray, tree: Vocabulary, leaves: np.ndarray, contexts: list[np.ndarray], rate: float) -> None:
+    """Gradient steps on some words; a weight moves less the more often it has been used."""
+    for _, own, before in _by_depth(tree, leaves, contexts):
+        for slots, odds, right in _decisions(weights, tree, own, before):
+            move = np.float32(rate) * (right - 1 / (1 + np.exp(-odds)))
+            for slot in slots:
+                np.add.at(used, slot, np.float32(1))
+                np.add.at(weights, slot, move / (used[slot] + np.float32(5)))
 
 
-def _training_pass(weights: Weights, vocabulary: Vocabulary, rate: float):
-    """A function that trains on the texts of a partition and yields the rows of weights it has used."""
+def _training_pass(weights: np.ndarray, vocabulary: Vocabulary, rate: float):
+    """A function that trains on the texts of a partition and yields slices of the weights and their uses."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, absent = WordTable(lambda words: [vocabulary.numbers(words)]), vocabulary.absent()
-        own = Weights(weights.classes.copy(), weights.words.copy())
-        used = [np.zeros(len(own.classes), np.int64), np.zeros(len(own.words), np.int64)]
+        table = WordTable(vocabulary.places)
+        own, used = weights.copy(), np.zeros(len(weights), np.float32)
         for words, starts in _joined(batch["text"] for batch in batches):
-            (numbers,) = table(words)
-            in_class, in_word = features(numbers, starts)
-            for low in range(0, len(numbers), STEP):
-                part = slice(low, low + STEP)
-                group, member = np.divmod(numbers[part], PER_CLASS)
-                _descend(own.classes, used[0], [r[part] for r in in_class], group, absent[0], rate)
-                _descend(own.words, used[1], [r[part] * CLASSES + group for r in in_word], member, absent[1][group] if absent[1].any() else absent[1], rate)
-        for kind, (rows, n) in enumerate(zip((own.classes, own.words), used)):
-            at = np.flatnonzero(n)
-            yield pd.DataFrame({"kind": kind, "row": at, "n": n[at], "sums": pd.Series(list((rows[at] * n[at, None]).astype(np.float64)), dtype=object)})
+            leaves, context = table(words)
+            descend(own, used, vocabulary, leaves, features(context, starts), rate)
+        for low in range(0, len(own), SLICE):
+            if used[low : low + SLICE].any():
+                yield pd.DataFrame({"slice": [low], "weights": [own[low : low + SLICE].tobytes()], "used": [used[low : low + SLICE].tobytes()]})
 
     return train
 
 
+def _average(slices: pd.DataFrame) -> pd.DataFrame:
+    """Mean of one slice's weights by use; not a number where none was used."""
+    total, n = 0.0, 0.0
+    for own, used in zip(slices["weights"], slices["used"]):
+        times = np.frombuffer(used, np.float32).astype(np.float64)
+        total, n = total + np.frombuffer(own, np.float32) * times, n + times
+    mean = np.where(n > 0, total / np.maximum(n, 1), np.nan).astype(np.float32)
+    return pd.DataFrame({"slice": slices["slice"].iloc[:1], "weights": [mean.tobytes()]})
+
+
 def _joined(batches: Iterable[Iterable[str | None]]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Words of some texts in a row, and where each text starts."""
     for texts in batches:
@@ -217,36 +281,37 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for text in batch["text"]:
             counts.update(tokens(text))
-        yield pd.DataFrame({"hash": hashes(list(counts)), "n": list(counts.values())})
+        yield pd.DataFrame({"hash": hashes(list(counts)), "ending": endings(list(counts)), "n": list(counts.values())})
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, passes: int = 2, rate: float = 0.8) -> Weights:
+def train(texts: DataFrame, vocabulary: Vocabulary, n_words: int, n_weights: int, passes: int = 2, rate: float = 1.0) -> np.ndarray:
     """Weights after each row of ``texts`` has been used once, in ``passes`` rounds of averaging.
 
-    ``texts`` has the columns ``text`` and ``bucket``, a number that spreads the rows over the rounds.
+    ``texts`` has the columns ``text`` and ``bucket``, a number that spreads the rows over the rounds,
+    and ``n_words`` words in all. Partitions are joined until each has enough words for the weights.
     """
-    weights = Weights.start()
+    weights, context = np.zeros(n_weights, np.float32), texts.sparkSession.sparkContext
+    partitions = max(context.defaultParallelism, n_words // (passes * WORDS_PER_WEIGHT * n_weights))
     for turn in range(passes):
-        shared = texts.sparkSession.sparkContext.broadcast(weights)
+        shared = context.broadcast((weights, vocabulary))
 
         def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return _training_pass(shared.value, vocabulary, rate)(batches)
+            return _training_pass(*shared.value, rate)(batches)
 
         moved = (
-            texts.where(F.pmod("bucket", F.lit(passes)) == turn).select("text")
-            .mapInPandas(step, "kind int, row int, n long, sums array<double>")
-            .groupBy("kind", "row")
-            .agg(F.sum("n").alias("n"), *(F.sum(F.get("sums", F.lit(i))).alias(f"s{i}") for i in range(PER_CLASS)))
-            .toArrow().to_pandas()  # at most one row for each row of weights
+            texts.where(F.pmod("bucket", F.lit(passes)) == turn).select("text").coalesce(partitions)
+            .mapInPandas(step, "slice long, weights binary, used binary")
+            .groupBy("slice").applyInPandas(_average, "slice long, weights binary")
+            .toArrow().to_pylist()  # the weights once
         )
-        for kind, rows in enumerate((weights.classes, weights.words)):
-            own = moved[moved["kind"] == kind]
-            sums = own[[f"s{i}" for i in range(rows.shape[1])]].to_numpy(dtype=np.float64)
-            rows[own["row"].to_numpy(dtype=np.int64)] = sums / own["n"].to_numpy(dtype=np.float64).reshape(-1, 1)
+        weights = weights.copy()
+        for row in moved:
+            own, new = weights[row["slice"] : row["slice"] + SLICE], np.frombuffer(row["weights"], np.float32)
+            own[:] = np.where(np.isnan(new), own, new)
     return weights
 
 
-SCORE_SCHEMA = "n_tokens long, known long, base double, model double, n_other long, rare array<long>"
+SCORE_SCHEMA = "n_tokens long, known long, base double, model double, rare array<long>"
 
 
 def score(docs: DataFrame, is_training: str, text: str = "text", result: str = "lm", passes: int = 2) -> DataFrame:
@@ -261,40 +326,45 @@ def score(docs: DataFrame, is_training: str, text: str = "text", result: str = "
     spark = docs.sparkSession
     texts = docs.where(is_training).select(F.col(text).alias("text"), F.xxhash64(text).alias("bucket"))
     counts = rewritten(
-        texts.select("text").mapInPandas(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")), "lm-counts"
+        texts.select("text").mapInPandas(_count_words, "hash long, ending long, n long").groupBy("hash").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "lm-counts"
     )
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow().to_pandas()
-    vocabulary = Vocabulary(top["hash"].to_numpy(dtype=np.int64)[: VOCABULARY - 1])
     total = n_all + SMOOTHING * (n_distinct + 1)
-    in_model = (top["n"].to_numpy(dtype=np.float64)[: VOCABULARY - 1] + SMOOTHING).sum() / total
-    log_rest = float(np.log10(max(1 - in_model, SMOOTHING / total)))
-    frequent = top.sort_values("hash")
-    shared = spark.sparkContext.broadcast(
-        (train(texts, vocabulary, passes), vocabulary, frequent["hash"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.float64))
-    )
+    n_own = grown(n_distinct, OWN_LEAVES)
+    top = counts.orderBy(F.desc("n"), "hash").limit(n_own).toArrow().to_pandas()
+    own, seen = top["hash"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=np.float64)
+    n_shared = n_own // PER_SHARED if n_distinct > n_own else 1
+    mass = np.full(n_shared, SMOOTHING)  # of a word that training has not seen
+    for row in counts.groupBy(F.pmod("ending", F.lit(n_shared)).alias("leaf")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pylist():
+        mass[row["leaf"]] += row["n"] + SMOOTHING * row["words"]
+    ending = top["ending"].to_numpy(dtype=np.int64)
+    mass -= np.bincount(ending % n_shared, seen + SMOOTHING, n_shared)
+    vocabulary = Vocabulary.of(own, ending, seen, np.maximum(mass, SMOOTHING))
+    shared = spark.sparkContext.broadcast((train(texts, vocabulary, n_all, grown(n_distinct, WEIGHTS), passes), vocabulary))
 
     def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights, in_model, known, seen = shared.value
-        absent = in_model.absent()
+        weights, vocabulary = shared.value
+        n_own = len(vocabulary.hashes)
+        own = np.log10((vocabulary.counts + SMOOTHING) / total)
+        rest = -np.log10(vocabulary.shared / total)
 
-        def facts(words: np.ndarray) -> list[np.ndarray]:
-            at = find(known, words)
-            base = np.where(at >= 0, np.log10((np.append(seen, 0)[at] + SMOOTHING) / total), 0.0)
-            return [words, in_model.numbers(words), at >= 0, base]
+        def facts(words: np.ndarray, endings: np.ndarray) -> list[np.ndarray]:
+            leaves, context = vocabulary.places(words, endings)
+            # By counts alone, and what turns a leaf's probability into that of a word sharing it, but for the word's count.
+            return [words, leaves, context, np.append(own, np.zeros(len(rest)))[leaves], np.append(np.zeros(n_own), rest)[leaves]]
 
         table = WordTable(facts)
         for series in batches:
             rows = []
             for words, starts in _joined([series]):
-                word, numbers, found, base = table(words)
-                other = numbers == OTHER
-                model = log_probabilities(weights, numbers, starts, absent) / np.log(10) + np.where(other, base, 0.0)
-                sums = [np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), base, model, other.astype(np.int64))]
+                word, leaves, context, base, share = table(words)
+                found = leaves < n_own
+                model = log_probabilities(weights, vocabulary, leaves, features(context, starts)) / np.log(10) + share
+                sums = [np.add.reduceat(x, starts).tolist() for x in (found.astype(np.int64), base, model)]
                 ends = np.append(starts[1:], len(words))
                 rare = np.split(word[~found], np.cumsum(np.add.reduceat((~found).astype(np.int64), starts))[:-1])
                 rows += zip((ends - starts).tolist(), *sums, rare)
-            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "n_other", "rare"])
+            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "model", "rare"])
 
     kept = [F.col(c) for c in docs.columns if c != text]
     scored = rewritten(
@@ -314,6 +384,6 @@ def score(docs: DataFrame, is_training: str, text: str = "text", result: str = "
             (F.col("_lm.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
             F.lit(n_all).cast("long").alias("train_tokens"),
             (F.col("_lm.base") + rare_sum).alias("base_score"),
-            (F.col("_lm.model") + rare_sum - F.col("_lm.n_other") * log_rest).alias("score"),
+            (F.col("_lm.model") + rare_sum).alias("score"),
         ),
     ).drop("_lm", "_row", "_rare", "_known")

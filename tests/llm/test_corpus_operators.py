@@ -279,9 +279,22 @@ def test_text_scores(docs, none):
 
 def test_model_probabilities_add_up():
     rng = np.random.default_rng(0)
-    weights = lm_scoring.Weights(*(rng.normal(size=x.shape).astype(np.float32) for x in vars(lm_scoring.Weights.start()).values()))
-    vocabulary = lm_scoring.Vocabulary(np.arange(100, dtype=np.int64))
+    words = np.arange(100, dtype=np.int64)
+    vocabulary = lm_scoring.Vocabulary.of(words, words % 7, rng.integers(1, 90, 100).astype(float), rng.random(8) + 0.1)
+    weights, before = rng.normal(size=1 << 12).astype(np.float32), np.array([3, 5])
     total = 0.0
-    for word in range(lm_scoring.VOCABULARY):
-        total += math.exp(lm_scoring.log_probabilities(weights, np.array([3, 5, word]), np.array([0]), vocabulary.absent())[2])
+    for leaf in range(108):
+        contexts = lm_scoring.features(np.append(before, leaf), np.array([0]))
+        total += math.exp(lm_scoring.log_probabilities(weights, vocabulary, np.array([3, 5, leaf]), contexts)[2])
     assert math.isclose(total, 1, rel_tol=1e-4)
+
+
+def test_context_tells_the_next_word_in_a_large_vocabulary(spark):
+    rng = np.random.default_rng(8)
+    pairs = [(f"left{i}", f"right{i}") for i in range(1000)]
+    rows = [(" ".join(" ".join(pairs[i]) for i in rng.permutation(1000)), True, -1, False) for _ in range(150)]
+    for i, (left, right) in enumerate(pairs):
+        rows += [(f"{left} {right}", False, i, True), (f"{pairs[i - 1][0]} {right}", False, i, False)]
+    got = lm_scoring.score(spark.createDataFrame(rows, "text string, training boolean, pair int, usual boolean"), "training").where("pair >= 0")
+    score = {(r.pair, r.usual): r.lm.score for r in got.collect()}
+    assert sum(score[i, True] > score[i, False] + 0.5 for i in range(1000)) > 900
