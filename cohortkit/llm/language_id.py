@@ -96,12 +96,15 @@ def train(
 ) -> LanguageModel:
     """Learn a model from labelled documents; rows without a text or a language are left out.
 
-    The model is fitted on a random sample of about ``max_documents`` labelled rows and keeps the
-    most frequent words and n-grams, so its size has a bound whatever the size of the corpus.
+    The model is fitted on a random sample of at most about ``max_documents`` labelled rows, half of them
+    dealt equally to the languages, so that small languages are learned in a corpus of any size. It keeps
+    the words and n-grams that are most frequent in any one language, so its size has a bound, too.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, max_documents / max(1, labelled.select("lang").count()))
-    sample = labelled.sample(False, share, seed=7) if share < 1 else labelled
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    n_labelled = sum(sizes.values())
+    shares = {name: min(1.0, max_documents / 2 * (1 / n_labelled + 1 / (len(sizes) * n))) for name, n in sizes.items()}
+    sample = labelled.sampleBy("lang", shares, seed=7) if n_labelled > max_documents else labelled
     counts = rewritten(
         sample.mapInPandas(_count, "lang string, size int, gram string, n long")
         .groupBy("size", "gram", "lang")
@@ -113,6 +116,7 @@ def train(
     languages = [row["lang"] for row in spoken.collect()]
     total = {(row["lang"], row["size"]): row["n"] for row in totals.where(F.col("lang").isin(languages)).collect()}
     by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
+    in_one = F.array_max(F.array(*(F.col(f"n{i}") / F.lit(total[name, 0]) for i, name in enumerate(languages))))
     index: dict[bool, dict[str, int]] = {}
     parts, rows = [], 0
     for is_word, most in ((True, max_words), (False, max_grams)):
@@ -122,8 +126,8 @@ def train(
         top = (
             counts.where(F.col("size") == 0 if is_word else F.col("size") > 0)
             .groupBy("size", "gram")
-            .agg(F.sum("n").alias("n"), *by_language)
-            .orderBy(F.desc("n"), "size", "gram")
+            .agg(*by_language)
+            .orderBy(in_one.desc(), "size", "gram")
             .limit(most)
             .toArrow()
             .to_pandas()

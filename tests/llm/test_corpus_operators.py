@@ -76,6 +76,14 @@ def test_languages(spark, docs, none):
     assert {r.language.lang for r in language_id.predict_languages(docs, empty).collect()} == {language_id.UNKNOWN}
 
 
+def test_a_small_language_is_learned_in_a_large_corpus(spark):
+    large = spark.range(20_000).select(F.concat(F.lit("the dog and the cat sat near house "), F.col("id").cast("string")).alias("text"), F.lit("en").alias("lang"))
+    small = spark.range(40).select(F.lit("koira ja kissa istuivat talon luona").alias("text"), F.lit("fi").alias("lang"))
+    model = language_id.train(large.union(small), max_documents=200, max_words=10, max_grams=60)
+    unseen = spark.createDataFrame([("kissa ja koira",), ("the cat and dog",)], "text string")
+    assert [row.language.lang for row in language_id.predict_languages(unseen, model).collect()] == ["fi", "en"]
+
+
 def test_archives_round_trip(spark):
     big, other = "p" * 1200, "é\r\n\r\nWARC/1.1\r\n" * 90
     rows = [(1, "u1", big), (5, "u5", big), (5, "u5", big), (5, "u6", big), (None, "x\r\ny", big), (2, None, other), (3, "s", "short"), (4, "s", "short"), (6, "e", None)]
