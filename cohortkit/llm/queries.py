@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import byte_bpe, decontamination, language_id, license_scan, lm_scoring, quality, secret_scan, simhash, token_blocks, warc
+from cohortkit.llm import byte_bpe, decontamination, language_id, license_scan, lm_scoring, piece_bpe, quality, secret_scan, simhash, token_blocks, warc
 from cohortkit.workspace import run_dir
 
 
@@ -113,3 +113,16 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def piece_encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = piece_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return piece_bpe.decode(encoded.select("doc_id", "ids"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
