@@ -27,10 +27,15 @@ NO_PAIR = np.int32(2**31 - 1)
 #: Words of more characters are merged one by one, with a heap of pairs.
 LONG_WORD = 64
 #: Bytes that remembered words may take up in a task, with ENTRY bytes for each beside its content.
-REMEMBERED = 80_000_000
+REMEMBERED = 64_000_000
 ENTRY = 250
 #: Characters of texts whose new words are encoded together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
+#: Rows that are decoded together.
+ROWS = 512
+
+#: Bytes that are part of no character are replaced one by one.
+codecs.register_error("one by one", lambda error: ("\ufffd", error.start + 1))
 
 
 class PieceModel:
@@ -168,6 +173,28 @@ class PieceModel:
             found[short[i]] = self._ids(short[i], np.frombuffer(found[short[i]], dtype="<i4").tolist())
         return found | {w: self._ids(w, self.merge_long(w)) for w in words if len(w) > LONG_WORD}
 
+    def decode(self, rows: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids; the bytes of all their pieces are gathered behind each other at once."""
+        ids = rows.flatten()
+        if not len(ids):
+            return ["" if valid else None for valid in rows.is_valid().to_pylist()]
+        kinds, pieces = self.kinds[ids.to_numpy()], self.texts.take(ids)
+        places = np.frombuffer(pieces.buffers()[1], dtype="<i8")[pieces.offset :].tolist()
+        joined = memoryview(pieces.buffers()[2])
+        out, end = [], 0
+        for length in rows.value_lengths().to_pylist():
+            if length is None:
+                out.append(None)
+                continue
+            start, end = end, end + length
+            data, shown = bytes(joined[places[start] : places[end]]), start
+            while shown < end and kinds[shown] == CONTROL:
+                shown += 1
+            if shown < end and kinds[shown] == NORMAL and data[:1] == b" ":
+                data = data[1:]
+            out.append(data.decode(errors="one by one"))
+        return out
+
 
 @lru_cache(maxsize=1)
 def _model(path_content: bytes) -> PieceModel:
@@ -235,26 +262,7 @@ def decode(docs: DataFrame, model_content: bytes, ids: str = "ids", result: str
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(shared.value)
         for rows in batches:
-            values, pieces = rows.flatten().to_numpy(), model.texts.take(rows.flatten())
-            ends = np.cumsum([0, *(length or 0 for length in rows.value_lengths().to_pylist())])
-            places = np.frombuffer(pieces.buffers()[1], dtype="<i8")[pieces.offset :] if len(pieces) else np.zeros(1, dtype=np.int64)
-            joined = memoryview(pieces.buffers()[2] or b"")
-            out = []
-            for is_valid, start, end in zip(rows.is_valid().to_pylist(), ends.tolist(), ends[1:].tolist()):
-                data = bytes(joined[places[start] : places[end]])
-                shown = start
-                while shown < end and places[shown + 1] == places[start]:
-                    shown += 1
-                skip = shown < end and model.kinds[values[shown]] == NORMAL and data[:1] == b" "
-                out.append(_text(data[skip:]) if is_valid else None)
-            yield pa.array(out, pa.string())
+            parts = [pa.array(model.decode(rows.slice(i, ROWS)), pa.string()) for i in range(0, len(rows), ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(result, F.arrow_udf(decode_ids, "string")(F.col(ids)))
-
-
-def _text(data: bytes) -> str:
-    """UTF-8 text with U+FFFD for each byte that is part of no character."""
-    return data.decode(errors="one by one")
-
-
-codecs.register_error("one by one", lambda error: ("\ufffd", error.start + 1))

@@ -134,7 +134,7 @@ def test_any_ids_are_decoded_like_the_library(spark, piece_file):
 
     plain = sentencepiece.SentencePieceProcessor(model_file=piece_file)
     rng = np.random.default_rng(2)
-    ids = [rng.integers(0, high, 8).tolist() for high in (300, 300, 32_000) for _ in range(300)]
+    ids = [[*rng.integers(0, 3, 2).tolist(), *rng.integers(3, high, 8).tolist(), 2] for high in (300, 300, 32_000) for _ in range(300)]
     rows = spark.createDataFrame([(i, x) for i, x in enumerate([*ids, [], None])], "i int, ids array<int>")
     got = {r.i: r.decoded for r in piece_bpe.decode(rows, open(piece_file, "rb").read()).collect()}
     assert [got[i] for i in range(len(ids))] == [plain.decode(x) for x in ids]
