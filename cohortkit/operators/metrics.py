@@ -4,20 +4,21 @@ Input: rows of (model, score, label) with label 1.0 or 0.0.
 
 The exact curve needs, for every distinct score, the counts of rows scoring at least as high.
 A window ordered by score over a whole model would put all of its distinct scores into one task,
-so the scores are first cut into ranges of about equal numbers of distinct scores (approximate
-quantile bounds, one small list per model, applied by binary search with ``Bucketizer``).
-Running sums then run inside each range, and each range adds the totals of the ranges above it,
+so the scores are first cut into ranges of about equal numbers of distinct scores. The bounds are
+approximate quantiles, one array per model, joined to the model's scores and searched by halving, so
+the plan is the same for one model and for hundreds. The scores themselves are read once, into a table
+of counts per distinct score. Running sums then run inside each range, and each range adds the totals of the ranges above it,
 taken from a small per-range table. The result is exact whatever the bounds are; the bounds only
 decide how evenly the work spreads.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.skew import hot_keys, salted_join
+from cohortkit.workspace import stored
 
 # Ranges per model for the exact curve, and threshold bins for the binned area.
 ROC_RANGES = 1000
@@ -32,39 +33,24 @@ def score_counts(scores: DataFrame) -> DataFrame:
     )
 
 
-def _bucketize(df: DataFrame, bounds: dict[str, list[float]]) -> DataFrame:
-    """Add ``bucket`` (ascending with score) per model from its quantile bounds."""
-    parts = []
-    for model, cuts in bounds.items():
-        inner = sorted(set(c for c in cuts if c is not None))
-        part = df.where(F.col("model") == model)
-        if not inner:
-            parts.append(part.withColumn("bucket", F.lit(0.0)))
-            continue
-        splits = [float("-inf")] + inner + [float("inf")]
-        parts.append(Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(part))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("bucket", F.col("bucket").cast("int"))
-
-
-def _quantile_bounds(df: DataFrame, count: int) -> dict[str, list[float]]:
-    """Approximate quantile cuts of ``score`` per model (count - 1 values per model)."""
+def _with_ranges(df: DataFrame, count: int) -> DataFrame:
+    """Add ``bucket``, the number of the model's bounds that are at or below ``score``.
+
+    The bounds are approximate quantiles of the model's rows in ``df``, ``count`` - 1 at most.
+    """
     if count <= 1:
-        return {r["model"]: [] for r in df.select("model").distinct().collect()}
+        return df.withColumn("bucket", F.lit(0))
     probs = [i / count for i in range(1, count)]
-    rows = df.groupBy("model").agg(F.percentile_approx("score", probs, 10 * count).alias("q")).collect()
-    return {r["model"]: list(r["q"] or []) for r in rows}
+    bounds = df.groupBy("model").agg(F.array_distinct(F.percentile_approx("score", probs, 10 * count)).alias("bounds"))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(count.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get("bounds", n + step - 1) <= F.col("score"), n + step).otherwise(n))
+    return df.join(bounds, "model").withColumn("bucket", below).drop("bounds")
 
 
 def _curve(scores: DataFrame, ranges: int):
     """Per distinct score: model, point, threshold, fpr, tpr, pos, neg, P, N; and the totals."""
-    counts = score_counts(scores)
-    bounds = _quantile_bounds(counts, ranges)
-    if not bounds:
-        return None, None
-    bucketed = _bucketize(counts, bounds)
+    bucketed = stored(_with_ranges(stored(score_counts(scores), "score_counts"), ranges), "score_ranges")
 
     per_bucket = bucketed.groupBy("model", "bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count(F.lit(1)).alias("b_scores")
@@ -88,7 +74,7 @@ def _curve(scores: DataFrame, ranges: int):
         F.sum("neg").over(inside).alias("r_neg"),
         F.row_number().over(inside).alias("r_point"),
     )
-    small = F.broadcast(offsets.join(totals, "model"))
+    small = offsets.join(totals, "model")
     curve = running.join(small, ["model", "bucket"]).select(
         "model",
         (F.col("o_scores") + F.col("r_point")).cast("bigint").alias("point"),
@@ -110,9 +96,6 @@ def roc_points(scores: DataFrame, ranges: int = ROC_RANGES) -> DataFrame:
     are 0.
     """
     curve, totals = _curve(scores, ranges)
-    if curve is None:
-        return scores.sparkSession.createDataFrame(
-            [], "model string, point bigint, threshold double, fpr double, tpr double")
     start = totals.select("model", F.lit(0).cast("bigint").alias("point"), F.lit(None).cast("double").alias("threshold"),
                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     end = totals.select("model", (F.col("K") + 1).cast("bigint").alias("point"), F.lit(None).cast("double").alias("threshold"),
@@ -133,8 +116,6 @@ def roc_auc(scores: DataFrame, ranges: int = ROC_RANGES) -> DataFrame:
     without negatives and 0 without positives.
     """
     curve, _ = _curve(scores, ranges)
-    if curve is None:
-        return scores.sparkSession.createDataFrame([], "model string, auc double, positives bigint, negatives bigint")
     # Exact integer form of the trapezoid sum: each distinct score contributes
     # neg * (cum_pos_before + cum_pos_after) / (2 P N), with cum_pos_before = cum_pos - pos.
     wide = "decimal(38,0)"
@@ -157,10 +138,7 @@ def binned_roc_auc(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     positive-negative pairs that fall in one bin with different scores, about 1 / (4 * bins *
     p * (1 - p)) for a positive share p. One pass over the rows plus windows over the bins.
     """
-    bounds = _quantile_bounds(scores, bins)
-    if not bounds:
-        return scores.sparkSession.createDataFrame([], "model string, auc double, positives bigint, negatives bigint")
-    binned = _bucketize(scores.select("model", "score", "label"), bounds).groupBy("model", "bucket").agg(
+    binned = _with_ranges(scores.select("model", "score", "label"), bins).groupBy("model", "bucket").agg(
         F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"))
     down = Window.partitionBy("model").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     with_above = binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(down), F.lit(0)))
@@ -200,10 +178,6 @@ def auc_significance(scores: DataFrame, ranges: int = ROC_RANGES) -> DataFrame:
                           F.struct(F.lit("b").alias("side"), F.col("other_score").alias("score")))).alias("s"),
     ).select(F.to_json(F.struct("pair", "s.side")).alias("model"), "pair", "s.side", "patient_id", "s.score", "label")
     curve, _ = _curve(sides, ranges)
-    schema = ("model_a string, model_b string, positives bigint, negatives bigint, auc_a double, auc_b double, "
-              "difference double, std_error double, z double")
-    if curve is None:
-        return scores.sparkSession.createDataFrame([], schema)
     place = F.struct("model", "score").alias("place")
     credit = curve.withColumnRenamed("threshold", "score").select(
         place, (F.col("pos") + F.col("neg")).alias("n"),

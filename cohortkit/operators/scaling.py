@@ -12,31 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import seeded_bucket
+from cohortkit.workspace import stored
 
-
-def _entries(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
-        F.col("e.indices").alias("feature_index"), F.col("e.values").alias("value")
-    )
+#: Buckets of training rows; those up to 9999 are for tests.
+TRAIN_BELOW = 7000
 
 
 def feature_stats(vectors: DataFrame) -> DataFrame:
     """Per position with a stored entry: feature_index, nonzero_rows, mean, std.
 
     mean = sum / n and std = sqrt(sum over all n vectors of (x - mean)^2 / (n - 1)) with absent
-    entries as zeros (0.0 when n = 1). One pass: the squared deviations of the k stored entries are
+    entries as zeros (0.0 when n = 1). The squared deviations of the k stored entries are
     k times their own variance, and the n - k zeros add avg^2 * k * (n - k) / n. Both are exactly 0
     for a position that has the same value in every vector.
+
+    The vectors are read once: each adds a null entry, whose count is n. The result has at most one
+    row per position and is written as a table, since scaling reads it more than once.
     """
-    n = vectors.agg(F.count(F.lit(1)).alias("n"))
-    stored = _entries(vectors).groupBy("feature_index").agg(
+    entries = F.arrays_zip(F.col("indices").cast("array<int>").alias("index"), F.col("values").cast("array<double>").alias("value"))
+    marked = F.explode(F.concat(F.array(F.lit(None).cast("struct<index:int,value:double>")), entries))
+    counted = vectors.select(marked.alias("e")).select(F.col("e.index").alias("feature_index"), F.col("e.value").alias("value"))
+    sums = stored(counted.groupBy("feature_index").agg(
         F.count_if(F.col("value") != 0.0).alias("nonzero_rows"),
         F.count(F.lit(1)).alias("k"), F.avg("value").alias("avg"), F.var_pop("value").alias("variance"),
-    ).crossJoin(F.broadcast(n))
+    ), "feature_sums")
+    n = sums.where(F.col("feature_index").isNull()).select(F.col("k").alias("n"))
     zeros = F.pow(F.col("avg"), 2) * F.col("k") * (F.col("n") - F.col("k")) / F.col("n")
-    return stored.select(
-        F.col("feature_index").cast("int").alias("feature_index"),
-        F.col("nonzero_rows").cast("bigint").alias("nonzero_rows"),
+    return sums.where(F.col("feature_index").isNotNull()).crossJoin(n).select(
+        "feature_index",
+        "nonzero_rows",
         (F.col("avg") * F.col("k") / F.col("n")).alias("mean"),
         F.when(F.col("n") > 1, F.sqrt((F.col("k") * F.col("variance") + zeros) / (F.col("n") - 1))).otherwise(0.0).alias("std"),
     )
@@ -81,7 +85,7 @@ def scale_by_std(vectors: DataFrame, stats: DataFrame, width: int | None = None)
     )
 
 
-def hash_split(vectors: DataFrame, key: Column, seed: int = 11, train_below: int = 7000) -> DataFrame:
+def hash_split(vectors: DataFrame, key: Column, seed: int = 11, train_below: int = TRAIN_BELOW) -> DataFrame:
     """Add ``bucket`` (seeded MD5 bucket of ``key``, 0-9999) and ``is_train`` (bucket < train_below)."""
     bucket = seeded_bucket(key, seed)
     return vectors.withColumn("bucket", bucket).withColumn("is_train", F.col("bucket") < train_below)

@@ -3,8 +3,8 @@
 Bounds that make the plan safe at scale:
 
 * The vocabulary holds distinct feature codes only, never subjects; its size is the model width
-  (a model with more coefficients than fit a driver could not be trained anyway). It is numbered
-  with one global window, and joined back by broadcast only after its row count is checked.
+  (a model with more coefficients than fit a driver could not be trained anyway). It is sorted and
+  numbered in ranges and written as a table, so the planner knows its size when it is joined back.
 * A subject's vector has at most one entry per vocabulary code, so collecting a subject's
   entries is bounded by the vocabulary size, whatever the number of events behind them.
 """
@@ -16,26 +16,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest vocabulary that is broadcast to the encoding join; above it a shuffle join is used.
-MAX_BROADCAST_VOCABULARY = 2_000_000
+from cohortkit.workspace import run_dir, stored
 
 
 def feature_vocabulary(features: DataFrame) -> DataFrame:
-    """Distinct feature names numbered 0.. in ascending UTF-8 byte order: feature, feature_index."""
-    distinct = features.select("feature").distinct()
-    rank = F.row_number().over(Window.orderBy("feature")) - 1
-    return distinct.select("feature", rank.cast("int").alias("feature_index"))
+    """Distinct feature names numbered 0.. in ascending UTF-8 byte order: feature, feature_index.
 
+    The names are dealt to sorted ranges. Each range is numbered by itself, from the number of names in
+    the ranges before it.
+    """
+    distinct = features.select("feature").distinct()
+    ranged = stored(distinct.repartitionByRange("feature").withColumn("range", F.spark_partition_id()), "vocabulary_ranges")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("size"))  # one row per range
+    starts = sizes.select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("feature")) - 1
+    numbered = ranged.withColumn("place", place).join(starts, "range")
+    return numbered.select("feature", (F.col("start") + F.col("place")).cast("int").alias("feature_index"))
 
-def encode_features(features: DataFrame, vocabulary: DataFrame, vocabulary_rows: int | None = None) -> DataFrame:
-    """Long-form features with names replaced by vocabulary indices: subject_id, feature_index, value.
 
-    ``vocabulary_rows`` (the checked vocabulary size) enables a broadcast join when it is small.
-    """
-    vocab = vocabulary.select("feature", "feature_index")
-    if vocabulary_rows is not None and vocabulary_rows <= MAX_BROADCAST_VOCABULARY:
-        vocab = F.broadcast(vocab)
-    return features.join(vocab, "feature").select("subject_id", "feature_index", "value")
+def encode_features(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Long-form features with names replaced by vocabulary indices: subject_id, feature_index, value."""
+    return features.join(vocabulary.select("feature", "feature_index"), "feature").select("subject_id", "feature_index", "value")
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,18 +71,17 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
     ).select("subject_id", "label", F.col("e.indices").alias("feature_index"), F.col("e.values").alias("value"))
 
 
-_VECTOR_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
-
-
-def to_ml_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A ``pyspark.ml`` sparse vector column from size, ascending indices and values.
+def with_ml_vectors(vectors: DataFrame, width: int, job: str) -> DataFrame:
+    """``vectors`` written as a table of ``job`` and read back with ``features``, a ``pyspark.ml`` sparse vector.
 
-    Built through the vector type's own JSON form, so no Python worker is involved.
+    A vector is stored as a struct of its kind, size, indices and values. The struct is written, and read
+    as a vector, so no row is converted by itself.
     """
     sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        size.cast("int").alias("size"),
-        indices.cast("array<int>").alias("indices"),
-        values.cast("array<double>").alias("values"),
+        F.lit(0).cast("byte").alias("type"), F.lit(int(width)).alias("size"),
+        F.col("indices").cast("array<int>").alias("indices"), F.col("values").cast("array<double>").alias("values"),
     )
-    return F.from_json(F.to_json(F.struct(sparse.alias("v"))), _VECTOR_SCHEMA).getField("v")
+    path = run_dir(vectors.sparkSession, job)
+    vectors.withColumn("features", sparse).write.parquet(path)
+    schema = T.StructType([*vectors.schema.fields, T.StructField("features", VectorUDT())])
+    return vectors.sparkSession.read.schema(schema).parquet(path)

@@ -13,7 +13,7 @@ several later steps, so nothing is computed twice:
 
 Plan shape: one scan of each raw table; a partial aggregation per subject for the index dates;
 one (salted) shuffle join of the routed events with the index rows; one partial aggregation per
-(subject, code); a global window over the distinct codes only; one aggregation per subject to
+(subject, code); the distinct codes sorted and numbered in ranges; one aggregation per subject to
 assemble the vectors.
 """
 
@@ -88,7 +88,7 @@ def build_features(
     vocabulary_rows = vocabulary.count()
 
     labels = co.subject_labels(co.cohort(events, outcomes))
-    encoded = ve.encode_features(feats, vocabulary, vocabulary_rows)
+    encoded = ve.encode_features(feats, vocabulary)
     ve.sparse_vectors(encoded, labels, vocabulary_rows).write.mode("overwrite").parquet(f"{out_dir}/vectors")
     vectors = spark.read.parquet(f"{out_dir}/vectors")
 

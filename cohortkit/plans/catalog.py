@@ -9,6 +9,9 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,9 @@ from cohortkit.operators import metrics as me
 from cohortkit.operators import models as mo
 from cohortkit.operators import scaling as sc
 from cohortkit.plans import evaluate as ev
-from cohortkit.sources.libsvm import parse_libsvm
+from cohortkit.plans import risk_model as rm
+from cohortkit.plans import tuning as tu
+from cohortkit.sources.libsvm import parse_libsvm, parse_lines
 from cohortkit.sources import csv as cv
 from cohortkit.sources import landing as ld
 from cohortkit.streaming import jobs as sj
@@ -35,16 +40,20 @@ from cohortkit.workspace import run_dir, stored
 
 WINDOW_DAYS = 2000
 GAP_DAYS = 30
+#: Rows that arrived before this moment train the stored risk model.
+KNOWN_BEFORE = datetime(2017, 1, 1, tzinfo=UTC)
 
 
 class Study:
     """Lazy typed inputs of one data folder and the steps derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, window_days: int = WINDOW_DAYS):
+    def __init__(self, spark: SparkSession, data_dir: str, window_days: int = WINDOW_DAYS,
+                 known_before: datetime | None = None):
         self.spark = spark
         self.window_days = window_days
-        self.raw_events = tb.raw_events(spark, data_dir)
-        self.raw_outcomes = tb.raw_outcomes(spark, data_dir)
+        arrived = F.lit(True) if known_before is None else F.col("ingested_at") < F.lit(known_before)
+        self.raw_events = tb.raw_events(spark, data_dir).where(arrived)
+        self.raw_outcomes = tb.raw_outcomes(spark, data_dir).where(arrived)
         self.events = ty.type_events(self.raw_events)
         self.outcomes = ty.type_outcomes(self.raw_outcomes)
         self._index: dict[int, DataFrame] = {}
@@ -65,18 +74,24 @@ class Study:
     def cohort(self) -> DataFrame:
         return co.cohort(self.events, self.outcomes)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The features written once, for jobs that need them in several steps."""
+        return stored(self.features(), "study_features")
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return ve.feature_vocabulary(self.stored_features)
+
     def labels(self) -> DataFrame:
         """One label per subject with features."""
         return ve.attach_labels(self.features(), co.subject_labels(self.cohort()))
 
-    def vocabulary(self) -> DataFrame:
-        return ve.feature_vocabulary(self.features())
+    def encoded(self) -> DataFrame:
+        return ve.encode_features(self.stored_features, self.vocabulary)
 
     def vectors(self) -> DataFrame:
-        vocab = self.vocabulary()
-        size = vocab.count()
-        encoded = ve.encode_features(self.features(), vocab, size)
-        return ve.sparse_vectors(encoded, co.subject_labels(self.cohort()), size)
+        return ve.sparse_vectors(self.encoded(), co.subject_labels(self.cohort()), self.vocabulary.count())
 
 
 # --- typing -------------------------------------------------------------------------------
@@ -173,13 +188,11 @@ def gap_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- vocabulary and vectors ----------------------------------------------------------------
 
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Study(spark, data_dir).vocabulary()
+    return Study(spark, data_dir).vocabulary
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Study(spark, data_dir)
-    vocab = s.vocabulary()
-    return ve.encode_features(s.features(), vocab, vocab.count())
+    return Study(spark, data_dir).encoded()
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +262,7 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
-    return rp.feature_prevalence(s.features(), co.subject_labels(s.cohort()), s.vocabulary())
+    return rp.feature_prevalence(s.stored_features, co.subject_labels(s.cohort()), s.vocabulary)
 
 
 def subject_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,30 +294,30 @@ def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_libsvm(tb.libsvm_lines(spark, data_dir))
 
 
-def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    vectors = read_libsvm(spark, data_dir)
-    width = vectors.agg(F.max("num_features")).first()[0] or 0
-    return vectors, int(width)
-
-
 def libsvm_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.feature_stats(read_libsvm(spark, data_dir)).where(F.col("nonzero_rows") > 0)
+    return sc.feature_stats(parse_lines(tb.libsvm_lines(spark, data_dir))).where(F.col("nonzero_rows") > 0)
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = read_libsvm(spark, data_dir)
-    return sc.scale_by_std(vectors.select(*LINE_KEYS, "label", "indices", "values"), sc.feature_stats(vectors))
+    vectors = parse_lines(tb.libsvm_lines(spark, data_dir)).drop("line_width")
+    return sc.scale_by_std(vectors, sc.feature_stats(vectors))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.hash_split(read_libsvm(spark, data_dir), sc.line_key()).select(*LINE_KEYS, "bucket", "is_train")
+    return sc.hash_split(parse_lines(tb.libsvm_lines(spark, data_dir)), sc.line_key()).select(*LINE_KEYS, "bucket", "is_train")
 
 
-def _prepared(spark: SparkSession, data_dir: str, scale_on: str = "all") -> ev.Prepared:
-    vectors, width = _stored(spark, data_dir)
+def prepared_lines(lines: DataFrame, scale_on: str = "all") -> ev.Prepared:
+    """Stored LibSVM lines, parsed once and made ready for the models."""
+    vectors = stored(parse_lines(lines), "libsvm_vectors")
+    width = vectors.agg(F.max("line_width")).first()[0] or 0
     return ev.prepare(vectors, LINE_KEYS, sc.line_key(), width, scale_on)
 
 
+def _prepared(spark: SparkSession, data_dir: str, scale_on: str = "all") -> ev.Prepared:
+    return prepared_lines(tb.libsvm_lines(spark, data_dir), scale_on)
+
+
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
     model = mo.fit("SVM", prep.train(), prep.width)
@@ -358,6 +371,22 @@ def build_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.evaluate(prep, mo.MODELS, f"{out}/roc")
 
 
+def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean cross-validated area of each regularisation strength, and the chosen one's test area."""
+    prep = _prepared(spark, data_dir)
+    found = tu.tune_logistic(prep).summary
+    prep.rows.unpersist()
+    return found
+
+
+def score_new_subjects(spark: SparkSession, data_dir: str, known_before: datetime = KNOWN_BEFORE) -> DataFrame:
+    """Risks of the subjects that came after a day, from a model stored with what was known by then."""
+    known, all_rows = Study(spark, data_dir, known_before=known_before), Study(spark, data_dir)
+    model = rm.fit_risk_model(known.vectors(), known.vocabulary)
+    new = all_rows.stored_features.join(known.events.select("subject_id").distinct(), "subject_id", "left_anti")
+    return rm.score_subjects(new, model)
+
+
 # --- stored hold-out scores -----------------------------------------------------------------
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,19 +454,18 @@ def raw_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFram
     return tb.raw_events(spark, input_dir), tb.raw_outcomes(spark, input_dir)
 
 
-def read_feature_folder(spark: SparkSession, feature_dir: str) -> DataFrame:
-    """LibSVM part files of a feature folder as vectors (file_path, line_no, label, ...).
+def feature_folder_lines(spark: SparkSession, feature_dir: str) -> DataFrame:
+    """The lines of a feature folder's LibSVM part files: file_path, line_no, line.
 
     Text files carry no line numbers, so ``line_no`` is a hash of the line's text and ``file_path``
     is empty: the key doesn't depend on how the lines are divided into files, and
     identical lines fall on the same side of a split.
     """
-    lines = spark.read.text(feature_dir).select(
+    return spark.read.text(feature_dir).select(
         F.lit("").alias("file_path"),
         F.xxhash64("value").alias("line_no"),
         F.col("value").alias("line"),
     )
-    return parse_libsvm(lines)
 
 
 def run_stage(spark: SparkSession, input_dir: str, feature_dir: str | None = None, stage: int = 3) -> DataFrame:
@@ -448,10 +476,7 @@ def run_stage(spark: SparkSession, input_dir: str, feature_dir: str | None = Non
     out = run_dir(spark, f"stage{stage}")
     feature_dir = feature_dir or f"{out}/features_libsvm"
     if stage == 2:
-        vectors = read_feature_folder(spark, feature_dir)
-        width = int(vectors.agg(F.max("num_features")).first()[0] or 0)
-        prep = ev.prepare(vectors, LINE_KEYS, sc.line_key(), width)
-        return ev.evaluate(prep, mo.MODELS, f"{out}/roc")
+        return ev.evaluate(prepared_lines(feature_folder_lines(spark, feature_dir)), mo.MODELS, f"{out}/roc")
     raw_ev, raw_oc = raw_inputs(spark, input_dir)
     built = bd.build_features(spark, raw_ev, raw_oc, out, libsvm_dir=feature_dir)
     if stage == 1:

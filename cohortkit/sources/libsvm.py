@@ -7,7 +7,7 @@ only global value, the inferred width, is a one-row aggregate joined back by bro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import NUMBER_PATTERN, strip_space
@@ -39,12 +39,12 @@ def write_libsvm(vectors: DataFrame, path: str) -> DataFrame:
     return vectors.sparkSession.read.text(path).select(F.col("value").alias("line"))
 
 
-def parse_libsvm(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse LibSVM lines (file_path, line_no, line) into sparse vectors.
 
-    Output: file_path, line_no, label, num_features, indices (0-based ascending), values.
-    Blank lines are skipped, zero values dropped, and ``num_features`` is the largest 1-based
-    index over the whole input. A malformed line stops the job with an error.
+    Output: file_path, line_no, label, line_width, indices (0-based ascending), values.
+    Blank lines are skipped, zero values dropped, and ``line_width`` is the line's largest 1-based
+    index, 0 without one. A malformed line stops the job with an error.
     """
     text = strip_space(F.col("line"))
     tokens = F.split(text, r"\s+")
@@ -68,23 +68,19 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
             )),
         ).alias("entries"),
     )
-    width = parsed.agg(
-        F.coalesce(F.max(F.array_max(F.col("entries.index"))) + 1, F.lit(0)).cast("int").alias("num_features")
-    )
     kept = F.array_sort(F.filter("entries", lambda e: e["value"] != 0.0))
-    return parsed.crossJoin(F.broadcast(width)).select(
+    return parsed.select(
         "file_path",
         "line_no",
         "label",
-        "num_features",
+        F.coalesce(F.array_max("entries.index") + 1, F.lit(0)).alias("line_width"),
         kept.getField("index").alias("indices"),
         kept.getField("value").alias("values"),
     )
 
 
-def read_libsvm_folder(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
-    """Read a LibSVM feature folder with Spark's data source: label, features (a vector)."""
-    reader = spark.read.format("libsvm")
-    if num_features:
-        reader = reader.option("numFeatures", str(num_features))
-    return reader.load(path)
+def parse_libsvm(lines: DataFrame) -> DataFrame:
+    """The vectors of :func:`parse_lines` with one width: file_path, line_no, label, num_features, indices, values."""
+    vectors = parse_lines(lines)
+    width = vectors.agg(F.coalesce(F.max("line_width"), F.lit(0)).alias("num_features"))
+    return vectors.crossJoin(F.broadcast(width)).select("file_path", "line_no", "label", "num_features", "indices", "values")

@@ -112,5 +112,5 @@ def test_libsvm_round_trip_drops_explicit_zeros(spark, tables, tmp_path):
 
 def test_vector_column_round_trip(spark):
     df = spark.createDataFrame([(4, [0, 3], [1.5, 0.0])], "size int, indices array<int>, values array<double>")
-    v = df.select(ve.to_ml_vector(df["size"], df["indices"], df["values"]).alias("v")).first().v
+    v = ve.with_ml_vectors(df, 4, "test_vectors").first().features
     assert v.size == 4 and list(v.indices) == [0, 3] and list(v.values) == [1.5, 0.0]
