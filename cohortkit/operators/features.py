@@ -72,15 +72,19 @@ def aggregate_window(window_rows: DataFrame, families=FAMILIES) -> DataFrame:
 
     Count families give the number of rows as a double; mean families the average value.
     """
-    agg = window_rows.groupBy("subject_id", "family", "code").agg(
+    return feature_values(window_rows.groupBy("subject_id", "family", "code").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total")
-    )
+    ), families)
+
+
+def feature_values(sums: DataFrame, families=FAMILIES) -> DataFrame:
+    """Features from the number of rows and the total of their values per subject, family and code."""
     value = None
     for fam in families:
         v = F.col("rows").cast("double") if fam.aggregate == "count" else F.col("total") / F.col("rows")
         hit = F.col("family") == fam.name
         value = F.when(hit, v) if value is None else value.when(hit, v)
-    return agg.select("subject_id", "family", F.col("code").alias("feature"), value.alias("value"))
+    return sums.select("subject_id", "family", F.col("code").alias("feature"), value.alias("value"))
 
 
 def window_features(events: DataFrame, index: DataFrame, hot: DataFrame | None = None,

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
 from cohortkit.operators import typing as ty
+from cohortkit.operators.skew import salted_join
 from cohortkit.sources import landing as ld
 from cohortkit.streaming.common import (
     EVENT_SCHEMA, LINE_SCHEMA, OUTCOME_SCHEMA, read_batches, read_stream, run_available, write_batch,
@@ -30,6 +30,12 @@ LANDING_ROW_SCHEMA = ("file_path string, line_no bigint, kind string, patient_id
 
 # Subjects are stored in this many hash buckets so a batch re-reads only the buckets it touches.
 SUBJECT_BUCKETS = 64
+# Batches after which the sums behind the window features are merged; it must not change within an output folder.
+COMPACT_EVERY = 20
+SUMS = {
+    "daily": "subject_id string, family string, code string, event_date date, rows bigint, total double",
+    "subjects": "subject_id string, last_event_date date, first_positive date, event_rows bigint",
+}
 
 
 def _bucket(col: str = "subject_id"):
@@ -102,10 +108,11 @@ def stream_feature_refresh(spark: SparkSession, source_dir: str, out_dir: str, w
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every subject's window features equal to a batch build over all rows seen so far.
 
-    Each batch appends its typed events (bucketed by subject) and outcomes to stores, then
-    recomputes the features of the subjects it touched from their full history, because a new
-    event or outcome can move the index date and with it the whole window. The features of a
-    touched subject are replaced as a whole, so features that left the window disappear.
+    Kept are sums per subject, code and day, and each subject's last event day and first outcome day.
+    A batch adds its own sums and outcomes, then computes the features of the subjects it touched from
+    all sums, because a new event or outcome can move the index date and with it the whole window; no
+    event is read twice. The features of a touched subject are replaced as a whole, so features that
+    left the window disappear. Every COMPACT_EVERY batches the sums of all batches are merged.
     """
     events = read_stream(spark, source_dir, "patient_events", EVENT_SCHEMA, max_files_per_trigger) \
         .select(F.lit("event").alias("kind"), "patient_id", "event_id", "event_description", "timestamp",
@@ -117,32 +124,64 @@ def stream_feature_refresh(spark: SparkSession, source_dir: str, out_dir: str, w
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        ev = ty.type_events(df.where(F.col("kind") == "event"), with_arrival=True)
-        oc = ty.type_outcomes(df.where(F.col("kind") == "outcome"), with_arrival=True)
-        ev.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{out_dir}/events/batch_id={batch_id}")
-        write_batch(oc, f"{out_dir}/outcomes", batch_id)
-        touched = ev.select("subject_id").unionByName(oc.select("subject_id")).distinct()
-        write_batch(touched, f"{out_dir}/touched", batch_id)
+        ev = ty.type_events(df.where(F.col("kind") == "event"))
+        oc = ty.type_outcomes(df.where(F.col("kind") == "outcome"))
+        daily = fe.routed_events(ev).select("*", F.lit(1).cast("long").alias("rows"), F.col("value").alias("total"))
+        _add_sums(_daily_sums(daily), out_dir, "daily", batch_id)
+        days = ev.select("subject_id", F.col("event_date").alias("last_event_date"), F.lit(None).cast("date").alias("first_positive"),
+                         F.lit(1).cast("long").alias("event_rows"))
+        deaths = oc.select("subject_id", F.lit(None).cast("date").alias("last_event_date"),
+                           F.when(F.col("label") == 1.0, F.col("outcome_date")).alias("first_positive"), F.lit(0).cast("long").alias("event_rows"))
+        _add_sums(_subject_days(days.unionByName(deaths)), out_dir, "subjects", batch_id)
+        df.unpersist()
+
+        own = _sums(spark, out_dir, "subjects", batch_id, since=batch_id)
+        write_batch(own.select("subject_id"), f"{out_dir}/touched", batch_id)
         touched = spark.read.parquet(f"{out_dir}/touched/batch_id={batch_id}")
         buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-        stored_events = _read_event_store(spark, out_dir).where(F.col("bucket").isin(buckets)) \
-            .join(touched, "subject_id", "left_semi")
-        stored_outcomes = read_batches(spark, f"{out_dir}/outcomes", TYPED_OUTCOME_SCHEMA) \
-            .join(touched, "subject_id", "left_semi")
-        index = co.index_dates_from(co.subject_activity(stored_events), stored_outcomes)
-        feats = fe.window_features(stored_events, index, fe.hot_subjects(index), window_days)
-        write_batch(feats, f"{out_dir}/features", batch_id)
-        df.unpersist()
+
+        def of_touched(name: str) -> DataFrame:
+            return _sums(spark, out_dir, name, batch_id).where(F.col("bucket").isin(buckets)).join(touched, "subject_id", "left_semi")
+
+        index = _subject_days(of_touched("subjects")).where("last_event_date is not null") \
+            .select("subject_id", F.coalesce("first_positive", "last_event_date").alias("index_date"), "event_rows").persist()
+        in_window = salted_join(of_touched("daily"), index.drop("event_rows"), "subject_id", fe.hot_subjects(index), ["code", "event_date"]) \
+            .where(fe.in_window(window_days=window_days))
+        sums = in_window.groupBy("subject_id", "family", "code").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        write_batch(fe.feature_values(sums), f"{out_dir}/features", batch_id)
+        index.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            _add_sums(_daily_sums(_sums(spark, out_dir, "daily", batch_id)), out_dir, "daily", batch_id, "merged")
+            _add_sums(_subject_days(_sums(spark, out_dir, "subjects", batch_id)), out_dir, "subjects", batch_id, "merged")
 
     run_available(events.unionByName(outcomes).writeStream.foreachBatch(batch), f"{out_dir}/_checkpoint")
     return current_features(spark, out_dir)
 
 
-def _read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/events"
-    schema = f"{TYPED_EVENT_SCHEMA}, batch_id int, bucket int"
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def _daily_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("subject_id", "family", "code", "event_date").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+
+
+def _subject_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("subject_id").agg(
+        F.max("last_event_date").alias("last_event_date"), F.min("first_positive").alias("first_positive"), F.sum("event_rows").alias("event_rows"))
+
+
+def _add_sums(sums: DataFrame, out_dir: str, name: str, batch_id: int, kind: str = "own") -> None:
+    """Write a batch's own sums, or those of all batches up to it as ``merged``; a repeated batch replaces them."""
+    sums.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket") \
+        .parquet(f"{out_dir}/{name}/kind={kind}/batch_id={batch_id}")
+
+
+def _sums(spark: SparkSession, out_dir: str, name: str, batch_id: int, since: int | None = None) -> DataFrame:
+    """The last merged sums before batch ``batch_id`` and the own ones of the batches after them, or from ``since``."""
+    merged = batch_id // COMPACT_EVERY * COMPACT_EVERY - 1
+    paths = [f"kind=own/batch_id={i}" for i in range(merged + 1 if since is None else since, batch_id + 1)]
+    if merged >= 0 and since is None:
+        paths.append(f"kind=merged/batch_id={merged}")
+    root = f"{out_dir}/{name}"
+    return spark.read.schema(SUMS[name] + ", kind string, batch_id int, bucket int").option("basePath", root) \
+        .parquet(*(f"{root}/{path}" for path in paths)).drop("kind", "batch_id")
 
 
 def current_features(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -171,7 +171,9 @@ def test_stream_outcome_upsert_survives_restart(spark, sf001, tmp_path):
     assert_same_rows(rows_of(got), rows_of(want), "stream_outcome_upsert")
 
 
-def test_stream_feature_refresh_survives_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_stream_feature_refresh_survives_restart(spark, sf001, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", compact_every)
     out = str(tmp_path / "out")
     got = _half_then_rest(spark, sf001, tmp_path, ["patient_events", "mortality_events"],
                           ["ingested_at", "ingested_at"],
