@@ -1,15 +1,19 @@
 """Headed CSV files read as text columns and exposed as SQL views.
 
-Type inference is off: every column is a string named by the header, and the loaders select the
-columns they need by name, so column order and extra columns in a file do not matter. Typing
+Type inference is off: every column is a string named by the header. Files with equal headers are read
+together and the groups are put together by name, so column order and extra columns in a file do not
+matter. Typing
 (dates, numbers, labels) happens afterwards in ``cohortkit.operators.typing``.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import VIEW_NAME_PATTERN
 
@@ -22,13 +26,31 @@ def default_view_name(path: str) -> str:
     return m.group(1) if m else path
 
 
-def csv_view(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder as all-string columns and register it as a temp view."""
-    df = (
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at ``path``, those with equal first lines together; files without any line are left out.
+
+    Finding the first lines reads the files once as text. File names and distinct headers come to the driver.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), "value",
+    ).where("start = 0")
+    first = lines.groupBy("file").agg(F.regexp_replace(F.min_by("value", "place"), "\r$", "").alias("header"))
+    grouped = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [[unquote(file) for file in row["files"]] for row in grouped.collect()]
+
+
+def csv_view(spark: SparkSession, path: str, view: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV file or folder as all-string columns and register it as a temp view.
+
+    Files may have their columns in any order, and some may lack columns, which are then null. Quoted
+    fields may hold line breaks; then a file can't be divided among tasks. If large files have none,
+    ``multi_line=False`` lets several tasks read one. Without any line there are no columns.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", False)
-        # Files of one folder must agree on their header; others would be read into wrong columns.
+        .option("multiLine", multi_line)
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -37,8 +59,11 @@ def csv_view(spark: SparkSession, path: str, view: str | None = None) -> DataFra
         # any field equal to nullValue to null, so nullValue is set to a control character that
         # text fields do not contain, leaving quoted empty fields as empty strings.
         .option("nullValue", "\u0001")
-        .csv(path)
     )
+    groups = files_by_header(spark, path)
+    # One header needs no list of files, however many there are.
+    parts = [reader.csv(path)] if len(groups) < 2 else [reader.csv(files) for files in groups]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     df.createOrReplaceTempView(view or default_view_name(path))
     return df
 

@@ -22,7 +22,6 @@ from cohortkit.streaming.common import (
 
 TYPED_EVENT_SCHEMA = ("subject_id string, code string, description string, event_date date, "
                       "value double, ingested_at timestamp")
-TYPED_OUTCOME_SCHEMA = "subject_id string, label double, outcome_date date, ingested_at timestamp"
 SUBJECT_SCHEMA = "subject_id string, label double, outcome_date date, outcome_rows bigint"
 FEATURE_SCHEMA = "subject_id string, family string, feature string, value double"
 LANDING_ROW_SCHEMA = ("file_path string, line_no bigint, kind string, patient_id string, event_id string, "

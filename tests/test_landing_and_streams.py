@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import typing as ty
 from cohortkit.plans import catalog as c
+from cohortkit.sources import csv as cv
 from cohortkit.sources import landing as ld
 from cohortkit.streaming import jobs as sj
 
@@ -90,6 +91,21 @@ def test_python_splitter_agrees_with_csv_module_on_well_formed_lines():
         assert got == expected
 
 
+def test_csv_files_with_mixed_headers_and_line_breaks_read_back_unchanged(spark, tmp_path):
+    rows = [{"id": str(i), "note": f'line {i}\nnext "one", and\r\nlast', "value": v} for i, v in enumerate(["", "x y", " padded "])]
+    folder = tmp_path / "some notes.csv"
+    folder.mkdir()
+    for name, order in (("a", ["id", "note", "value"]), ("b", ["value", "id", "note"]), ("c", ["note", "id"])):
+        with open(folder / f"{name}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, order, extrasaction="ignore", lineterminator="\n")
+            writer.writeheader()
+            writer.writerows({**row, "id": name + row["id"]} for row in rows)
+    (folder / "empty.csv").touch()
+    got = {r.id: (r.note, r.value) for r in cv.csv_view(spark, str(folder), "notes").collect()}
+    assert got == {name + row["id"]: (row["note"], row["value"] or None if name != "c" else None) for name in "abc" for row in rows}
+    assert spark.table("notes").count() == 9
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_landing_parse_matches_line_by_line_parser(spark, folder):
     root = os.environ["TEST_DATA_DIR"].rstrip("/")
