@@ -3,7 +3,7 @@
 Words are arrays of pieces, at first one for each byte. A step of the fold merges, in every word, the
 neighbouring pair that makes the token with the lowest rank; it ends when no pair makes a token.
 Distinct words of similar length are folded together as rows of one array, with the ranks of all
-pairs in a sorted literal map. Decoding joins the bytes of the tokens.
+pairs in a sorted literal map. Decoding joins the bytes of the tokens in Spark itself.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.pieces import TextEncoder
@@ -122,25 +122,40 @@ def text_encoder(ranks: dict[bytes, int]) -> TextEncoder:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", result: str = "ids") -> DataFrame:
-    """``docs`` with the tokens of each whole text in the binary column ``result``, four bytes each
-    (little-endian). Special tokens in a text are ordinary text. A null or empty text has no tokens."""
+    """``docs`` with the tokens of each whole text in the integer array ``result``.
+
+    Special tokens in a text are ordinary text. A null or empty text has no tokens.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(shared.value)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            ids = list(encoder.encode(text.as_py() for text in texts))
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
 
-    return docs.withColumn(result, F.pandas_udf(encode_texts, "binary")(F.col(text)))
+    return docs.withColumn(result, F.arrow_udf(encode_texts, "array<int>")(F.col(text)))
 
 
-def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", result: str = "decoded") -> DataFrame:
-    """``docs`` with the bytes that the tokens in ``ids`` stand for in the binary column ``result``."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def _joined(ids: Column, digits: list[str]) -> Column:
+    """The bytes, given in hexadecimal digits, that each of the ids stands for, behind each other."""
+    table = F.split(F.lit(",".join(digits)), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
-    def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for rows in batches:
-            yield rows.map(lambda x: None if x is None else b"".join(map(token_of, np.frombuffer(x, dtype="<u4").tolist())))
 
-    return docs.withColumn(result, F.pandas_udf(decode_ids, "binary")(F.col(ids)))
+def packed(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """Tokens as little-endian 32-bit integers."""
+    return _joined(ids, [i.to_bytes(4, "little").hex() for i in range(max(ranks.values()) + 1)])
+
+
+def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", result: str = "decoded") -> DataFrame:
+    """``docs`` with the bytes that the tokens in ``ids`` stand for in the binary column ``result``.
+
+    The tokens' bytes are a literal array, whose pieces Spark itself looks up and joins, so decoding
+    needs no Python process. No tokens give no bytes, null gives null.
+    """
+    digits = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        digits[rank] = token.hex()
+    return docs.withColumn(result, _joined(F.col(ids), digits))

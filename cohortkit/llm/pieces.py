@@ -20,6 +20,8 @@ PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LONG_SPACE = re.compile(r" \s").search
 #: Characters of texts whose new pieces are encoded together.
 TOGETHER = 1 << 20
+#: Bytes that a remembered word takes up beside its characters and tokens.
+ENTRY = 200
 
 
 def key_of(text: str) -> str:
@@ -51,10 +53,10 @@ def split_words(piece: str) -> list[str]:
 class TextEncoder:
     """Encodes texts through ``encode_words``, which gets new words and returns bytes for each.
 
-    Pieces and words are forgotten when they have taken up ``remembered`` characters.
+    Pieces and words are forgotten when they take up about ``remembered`` bytes.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 4_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], remembered: int = 64_000_000):
         self.encode_words, self.remembered = encode_words, remembered
         self.known: dict[str, bytes] = {}
         self.size = 0
@@ -81,6 +83,6 @@ class TextEncoder:
         known.update(zip(words, self.encode_words(list(map(text_of, words)))))
         find = known.__getitem__
         known.update([(piece, b"".join(map(find, of_piece))) for piece, of_piece in split.items()])
-        self.size += sum(map(len, words)) + sum(map(len, split))
+        self.size += ENTRY * (len(words) + len(split)) + 2 * (sum(map(len, words)) + sum(map(len, split)))
         for pieces in texts:
             yield b"".join(map(find, pieces))

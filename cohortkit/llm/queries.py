@@ -109,8 +109,8 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return byte_bpe.decode(encoded.select("doc_id", "ids"), ranks).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.packed(F.col("ids"), ranks), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

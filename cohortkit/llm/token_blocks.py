@@ -54,7 +54,7 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
         data = np.array(ids, dtype="<u4").tobytes()
         return [data[4 * start : 4 * end] for start, end in zip(ends, ends[1:])]
 
-    return TextEncoder(encode_words)
+    return TextEncoder(encode_words, remembered=160_000_000)
 
 
 def pack_block(ids: np.ndarray) -> bytes:

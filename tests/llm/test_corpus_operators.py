@@ -162,10 +162,10 @@ def test_byte_bpe_equals_the_library(docs, none):
 
     ranks = byte_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
     plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    got = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
+    got = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumn("packed", byte_bpe.packed(F.col("ids"), ranks)).collect()
     assert len(got) == len(TEXTS)
     for row in got:
-        assert np.frombuffer(row.ids, dtype="<u4").tolist() == plain.encode_ordinary(row.text or "")
+        assert row.ids == plain.encode_ordinary(row.text or "") == np.frombuffer(row.packed, dtype="<u4").tolist()
         assert row.decoded == (row.text or "").encode()
     assert byte_bpe.encode(none, ranks).count() == 0
     rng = np.random.default_rng(5)
