@@ -9,8 +9,10 @@ wide, and only bands that reach the bound are aligned.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -80,9 +82,12 @@ class PassageIndex:
     def __init__(self, passages: list[tuple[int, bytes]], edit_share: float):
         by_text: dict[bytes, list[int]] = {}
         for item, text in passages:
-            if len(text) >= Q:
+            if text:
                 by_text.setdefault(text, []).append(item)
-        self.texts, self.items = list(by_text), list(by_text.values())
+        by_text = dict(sorted(by_text.items(), key=lambda entry: len(entry[0]) < Q))
+        self.items = list(by_text.values())
+        self.texts = [text for text in by_text if len(text) >= Q]
+        self.short = {text: i for i, text in enumerate(by_text) if len(text) < Q}
         self.edits = np.array([edit_budget(len(t), edit_share) for t in self.texts], dtype=np.int64)
         lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
         self.least = np.maximum(1, lengths - Q + 1 - Q * self.edits)
@@ -123,15 +128,34 @@ class PassageIndex:
         """(passage, start, end, edits) of every passage in ``text``; of overlapping finds the best."""
         found = []
         for passage, first in self.bands(text):
-            wanted, start = self.texts[passage], max(0, first)
-            region = text[start : first + len(wanted) + 2 * self.band]
+            wanted = self.texts[passage]
+            # Zeros before the text let a passage begin there that lacks its first characters.
+            region = bytes(max(0, -first)) + text[max(0, first) : first + len(wanted) + 2 * self.band]
             if place := aligned(wanted, region, int(self.edits[passage]), 2 * self.band):
-                found.append((passage, place[0], start + place[1], start + place[2]))
+                found.append((passage, place[0], max(0, first + place[1]), first + place[2]))
         kept: list[tuple[int, int, int, int]] = []
+        of, starts, ends = None, [], []  # disjoint finds of one passage, in order
         for passage, edits, start, end in sorted(found):
-            if not any(p == passage and start < e and s < end for p, s, e, _ in kept):
+            if passage != of:
+                of, starts, ends = passage, [], []
+            at = bisect_left(ends, start + 1)
+            if at == len(starts) or starts[at] >= end:
+                starts.insert(at, start)
+                ends.insert(at, end)
                 kept.append((passage, start, end, edits))
-        return kept
+        return kept + self.find_short(text)
+
+    def find_short(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """Places of the passages with fewer than Q characters, as whole words without edits."""
+        if not self.short:
+            return []
+        words = text.split()
+        places = list(accumulate((len(word) + 1 for word in words), initial=0))
+        return [
+            (self.short[part], places[i], places[i + n] - 1, 0)
+            for n in sorted({short.count(b" ") + 1 for short in self.short})
+            for i in range(len(words) - n + 1) if (part := b" ".join(words[i : i + n])) in self.short
+        ]
 
 
 def passage_blocks(
@@ -159,8 +183,9 @@ def _leaks(docs: DataFrame, index: PassageIndex, text: str) -> Column:
         for texts in batches:
             rows = []
             for words in map(alnum_text, texts):
+                spaces = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 32)
                 found = [
-                    (item, words.count(b" ", 0, start), words.count(b" ", 0, end) + 1, edits)
+                    (item, int(np.searchsorted(spaces, start)), int(np.searchsorted(spaces, end)) + 1, edits)
                     for passage, start, end, edits in passages.find(words)
                     for item in passages.items[passage]
                 ]
@@ -184,17 +209,18 @@ def find_passages(
 
     A passage matches with edits in up to ``edit_share`` of its characters. ``passages`` is the query
     set: blocks of ``block_chars`` characters of it go to every task, and each block reads ``docs``
-    once. Passages shorter than :data:`Q` characters match nothing; equal passages are all reported.
-    Null and empty texts hold nothing, and repeated documents are reported each.
+    once. Passages shorter than :data:`Q` characters match as whole words without edits, and too few
+    q-grams are left for an edit in one shorter than twice that; equal passages are all reported. Null and
+    empty texts hold nothing, repeated documents are reported each, and a column ``leak`` is replaced.
     """
-    kept = [F.col(c) for c in docs.columns if c != text]
+    kept = F.struct(*(F.col(c) for c in docs.columns if c not in (text, "leak")))
     found = []
     for index in passage_blocks(passages, item, passage_text, edit_share, block_chars):
-        scanned = docs.select(*kept, _leaks(docs, index, text).alias("leak")).where(F.size("leak.items") > 0)
-        zipped = F.arrays_zip(*(F.col(f"leak.{name}") for name in ("items", "starts", "ends", "edits")))
-        leak = F.struct(*(F.col(f"_each.{old}").alias(new) for old, new in
+        scanned = docs.select(kept.alias("row"), _leaks(docs, index, text).alias("found")).where(F.size("found.items") > 0)
+        zipped = F.arrays_zip(*(F.col(f"found.{name}") for name in ("items", "starts", "ends", "edits")))
+        leak = F.struct(*(F.col(f"each.{old}").alias(new) for old, new in
                           (("items", "item"), ("starts", "start"), ("ends", "end"), ("edits", "edits"))))
-        found.append(scanned.withColumn("_each", F.explode(zipped)).withColumn("leak", leak).drop("_each"))
+        found.append(scanned.select("row", F.explode(zipped).alias("each")).select("row.*", leak.alias("leak")))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -190,6 +191,50 @@ def test_passages_with_edits(spark, docs, none):
     assert decontamination.find_passages(none, items).count() == 0
 
 
+def least_edits(passage, text):
+    """Fewest edits that turn ``passage`` into any part of ``text``, by the full table."""
+    costs = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        above, costs = costs, [i]
+        for j, other in enumerate(text, 1):
+            costs.append(min(above[j] + 1, costs[-1] + 1, above[j - 1] + (letter != other)))
+    return min(costs)
+
+
+def test_passages_with_edits_anywhere_equal_a_full_search():
+    rng = np.random.default_rng(9)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n)).encode()
+    for _ in range(150):
+        passage = words(10)
+        copy = bytearray(passage)
+        for _ in range(rng.integers(0, 5)):
+            at = int(rng.choice([0, len(copy) - 1, rng.integers(len(copy))]))
+            copy[at : at + 1] = [b"", b"x", bytes(copy[at : at + 1]) + b"y"][rng.integers(3)]
+        before, after = (words(5) if rng.random() < 0.5 else b"" for _ in range(2))
+        text = before + bytes(copy) + after
+        index, edits = decontamination.PassageIndex([(1, passage)], 0.05), least_edits(passage, text)
+        found = index.find(text)
+        assert [f[3] for f in found] == ([edits] if edits <= index.edits[0] else []), (passage, text)
+
+
+def test_short_passages_and_clashing_columns(spark):
+    items = spark.createDataFrame([(1, "Tiny one"), (2, "the")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "A tiny  one, then tiny ones.", "x", 1), (2, "other", "y", 2)], "doc_id long, text string, leak string, found int")
+    got = decontamination.find_passages(docs, items).collect()
+    assert [(r.doc_id, r.found, *r.leak) for r in got] == [(1, 1, 1, 1, 3, 0)]
+
+
+def test_a_passage_many_times_in_one_text_takes_time_in_proportion():
+    passage = " ".join(f"w{i * 7919 % 100}x" for i in range(20)).encode()
+    index = decontamination.PassageIndex([(1, passage)], 0.05)
+    seconds = []
+    for copies in (1000, 4000):
+        text, start = b" ".join([passage] * copies), time.process_time()
+        assert len(index.find(text)) == copies
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
 def test_near_words_share_a_codeword():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 23, 3000)
