@@ -7,6 +7,8 @@ matches the notice there with a bounded number of errors and reports the span an
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,11 +115,12 @@ def _scan(text: str | None, finder: NoticeFinder) -> tuple:
     exact = sorted(label for label, found in places.items() if found)
     notices = finder.find(words)
     labels = [finder.notices[i].label for _, _, i, _ in notices]
+    spaces = [m.start() for m in re.finditer(" ", words)] if notices else []
     likeness = [1 - edits / len(finder.notices[i].text) for _, _, i, edits in notices]
     return (
         words.count(" ") + 1 if words else 0, len(starts), min(starts, default=None), max(starts, default=None),
         exact, sorted({*exact, *labels}), 1.0 if exact else max(likeness, default=0.0), labels,
-        [words.count(" ", 0, start) for start, *_ in notices], [words.count(" ", 0, end) + 1 for _, end, *_ in notices],
+        [bisect_left(spaces, start) for start, *_ in notices], [bisect_left(spaces, end) + 1 for _, end, *_ in notices],
         [edits for *_, edits in notices],
     )
 

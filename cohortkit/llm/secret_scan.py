@@ -21,7 +21,9 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -150,12 +152,15 @@ def text_likeness(value: str) -> float:
 
 def random_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end, length class, p-value step) of strings outside ``known`` that may be random."""
-    found = []
+    found, known = [], sorted(known)
+    starts = [start for start, *_ in known]
+    furthest = list(accumulate((end for *_, end in known), max))
     for m in CANDIDATE.finditer(text):
         value = m[0].rstrip("=")
         if not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
             continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if before and furthest[before - 1] > m.start():
             continue
         p = text_likeness(value)
         size = sum(len(value) >= least for least in LENGTH_CLASSES) - 1

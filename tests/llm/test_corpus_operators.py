@@ -235,6 +235,22 @@ def test_a_passage_many_times_in_one_text_takes_time_in_proportion():
     assert seconds[1] < 8 * seconds[0]
 
 
+def test_many_finds_in_one_text_take_time_in_proportion():
+    # Made-up checksums and notices.
+    finder = license_scan.NoticeFinder()
+    scans = [
+        (lambda text: license_scan._scan(text, finder), lambda i: "this is under the gnu genral public licence "),
+        (lambda text: secret_scan.random_candidates(text, secret_scan.known_secrets(text)), lambda i: hashlib.sha256(str(i).encode()).hexdigest() + "  file\n"),
+    ]
+    for scan, line in scans:
+        seconds = []
+        for n in (4000, 16000):
+            text, start = "".join(map(line, range(n))), time.process_time()
+            scan(text)
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 8 * seconds[0]
+
+
 def test_near_words_share_a_codeword():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 23, 3000)
