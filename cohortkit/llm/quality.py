@@ -1,11 +1,12 @@
 """Quality rules for documents with cutoffs that are certified to reject few good ones.
 
-Labelled documents are the holdout: for each stratum (such as a language), rule and candidate cutoff
-they show how many good documents it would reject. A cutoff is certified if so few rejections would
-be unlikely, by the exact binomial tail, were its true rejection rate above the limit. Chances of
-error are divided among all tests (Bonferroni) and the limit among the rules, so that with the given
-confidence no stratum loses more than the given share of its good documents. The strictest
-certified cutoff of each rule is used; a rule without one rejects nothing in that stratum.
+Labelled documents are the holdout. The cutoffs of all rules tighten together along a ladder of joint
+steps, fixed in advance. For each stratum (such as a language) the holdout shows how many good documents
+each step would reject. A step is certified if so few rejections would be unlikely, by the exact binomial
+tail, were its true rejection rate above the limit. Steps are tested from the loosest on and testing stops at
+the first that isn't certified, so each one may use the whole chance of error of its stratum; only the
+strata divide it (Bonferroni). With the given confidence no stratum loses more than the given share of its
+good documents. Four strata need about 86 good documents each, none of them rejected, to certify a step.
 
 Everything is a column expression or an aggregation; no text passes through Python.
 """
@@ -13,6 +14,8 @@ Everything is a column expression or an aggregation; no text passes through Pyth
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +30,16 @@ WINDOW = 5
 #: Hard limits: fewest words, and the largest percentage of words in repeated windows.
 FEWEST_WORDS, MOST_REPEATED = 10, 20
 
-#: Share or mean that each rule looks at, by the fields of :func:`measure`, and its candidate cutoffs.
+#: Share or mean that each rule looks at, by the fields of :func:`measure`, and its cutoff at each step
+#: of the ladder, the loosest first.
 RULES: dict[str, tuple[str, tuple[float, ...]]] = {
-    "symbols": ("n_symbols / word_chars", (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)),
-    "duplicate_lines": ("n_dup_lines / n_lines", (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8)),
-    "repeated_words": ("n_repeat_words / n_words", (0.02, 0.05, 0.08, 0.11, 0.14, 0.17)),
-    "word_length": ("word_chars / n_words", (6.0, 6.5, 7.0, 8.0, 10.0, 12.0, 15.0, 20.0)),
+    "symbols": ("n_symbols / word_chars", (0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02)),
+    "duplicate_lines": ("n_dup_lines / n_lines", (0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1)),
+    "repeated_words": ("n_repeat_words / n_words", (0.19, 0.17, 0.14, 0.11, 0.08, 0.05, 0.02)),
+    "word_length": ("word_chars / n_words", (20.0, 15.0, 12.0, 10.0, 8.0, 7.0, 6.0)),
 }
+#: The cutoffs of all rules at each step.
+LADDER = [dict(zip(RULES, step)) for step in zip(*(cutoffs for _, cutoffs in RULES.values()))]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -135,28 +141,32 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k >= n * rate, 1.0).otherwise(F.exp(log_term) * terms)
 
 
+def is_beyond(cutoffs: dict[str, float] | Column, quality: Column) -> Column:
+    """Whether a text is beyond the cutoff of any rule; a null cutoff rejects nothing."""
+    beyond = [F.coalesce(rule_value(rule, quality) > cutoffs[rule], F.lit(False)) for rule in RULES]
+    return reduce(or_, beyond)
+
+
 def certified_cutoffs(
     good: DataFrame, stratum: str, quality: str = "quality", false_rejection: float = 0.05, error: float = 0.05
 ) -> DataFrame:
-    """For each stratum of the good documents, the strictest certified cutoff of each rule, or null.
+    """The cutoffs of the strictest certified step for each stratum of the good documents that has one.
 
     With a chance of at least ``1 - error``, the rules together reject at most ``false_rejection`` of
-    the good documents of every stratum.
+    the good documents of every stratum. Returns ``stratum``, ``n`` (its good documents), ``steps`` (those
+    certified) and a column for each rule.
     """
-    rate = false_rejection / len(RULES)
-    tests = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    rejected = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"_{i}").alias("k"))
-        for i, (rule, cutoff) in enumerate(tests)
-    ]
-    counts = [F.count_if(rule_value(rule, F.col(quality)) > cutoff).alias(f"_{i}") for i, (rule, cutoff) in enumerate(tests)]
-    strata = rewritten(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *counts), "quality-holdout")
-    allowed = error / (len(tests) * max(1, strata.count()))
-    certified = strata.select("stratum", "n", F.explode(F.array(*rejected)).alias("test")).where(
-        binomial_tail(F.col("test.k"), F.col("n"), rate) <= allowed
+    rejected = [F.count_if(is_beyond(step, F.col(quality))).alias(f"_{i}") for i, step in enumerate(LADDER)]
+    strata = rewritten(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *rejected), "quality-holdout")
+    allowed = error / max(1, strata.count())
+    passes = F.transform(
+        F.array(*(F.col(f"_{i}") for i in range(len(LADDER)))), lambda k: binomial_tail(k, F.col("n"), false_rejection) <= allowed
     )
-    strictest = [F.min(F.when(F.col("test.rule") == rule, F.col("test.cutoff"))).alias(rule) for rule in RULES]
-    return rewritten(certified.groupBy("stratum").agg(*strictest), "quality-cutoffs")
+    first_failure = F.array_position(passes, False)
+    steps = F.when(first_failure > 0, first_failure - 1).otherwise(len(LADDER)).cast("int")
+    certified = strata.select("stratum", "n", steps.alias("steps")).where("steps > 0")
+    cutoff = lambda rule: F.element_at(F.array(*(F.lit(step[rule]) for step in LADDER)), F.col("steps"))
+    return rewritten(certified.select("*", *(cutoff(rule).alias(rule) for rule in RULES)), "quality-cutoffs")
 
 
 def judge(
@@ -186,10 +196,8 @@ def judge(
     holdout = measured.where(~F.col("base_failed")).join(good_ids, F.col(doc_id) == F.col("_id"), "left_semi")
     cutoffs = certified_cutoffs(holdout, "_stratum", "quality", false_rejection, error)
     cutoffs = cutoffs.select(F.col("stratum").alias("_of"), F.struct(*RULES).alias("_cutoffs"))
-    beyond = [F.coalesce(rule_value(rule, F.col("quality")) > F.col("_cutoffs")[rule], F.lit(False)) for rule in RULES]
-    rejected = beyond[0] | beyond[1] | beyond[2] | beyond[3]
     return (
         measured.join(cutoffs, F.col("_stratum") == F.col("_of"), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~rejected)
+        .withColumn("kept", ~F.col("base_failed") & ~is_beyond(F.col("_cutoffs"), F.col("quality")))
         .drop("_stratum", "_of", "_cutoffs")
     )

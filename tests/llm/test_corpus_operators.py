@@ -125,13 +125,27 @@ def test_cutoffs_are_certified(spark):
     )
     row = quality.certified_cutoffs(good, "lang").first()
     assert (row.symbols, row.word_length) == (0.02, 6.0)
-    assert quality.certified_cutoffs(good.limit(100), "lang").count() == 0
+    # Without a rejection 59 documents certify a step of a single stratum, 58 don't: 0.95 ** 59 < 0.05.
+    clean = good.where("quality.word_chars = 500")
+    assert quality.certified_cutoffs(clean.limit(58), "lang").count() == 0
+    assert quality.certified_cutoffs(clean.limit(59), "lang").first().steps == len(quality.LADDER)
     tail = spark.createDataFrame([(3, 900), (0, 600), (50, 9000)], "k long, n long").select("k", "n", quality.binomial_tail(F.col("k"), F.col("n"), 0.0125).alias("p"))
     for r in tail.collect():
         exact = sum(math.comb(r.n, i) * 0.0125**i * 0.9875 ** (r.n - i) for i in range(r.k + 1))
         assert math.isclose(r.p, exact, rel_tol=1e-6)
 
 
+def test_few_good_documents_are_lost_whatever_the_holdout(spark):
+    """Of 400 strata whose rules reject 8 % of good documents from the fourth step on, hardly any gets that step."""
+    good = spark.range(400 * 200).select(
+        (F.col("id") % 400).alias("stratum"),
+        F.struct(F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), F.lit(0).alias("n_symbols"), F.lit(100).alias("n_lines"),
+                 F.lit(0).alias("n_dup_lines"), F.when(F.rand(5) < 0.08, 12).otherwise(0).alias("n_repeat_words")).alias("quality"),
+    )
+    steps = Counter(r.steps for r in quality.certified_cutoffs(good, "stratum").collect())
+    assert steps[3] >= 399 and sum(steps.values()) == 400
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
