@@ -14,13 +14,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.scratch import rewritten
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
+#: Added to the number of times that each entry was seen in each language.
+SMOOTHING = 0.1
 #: Letters in a row; longer runs are cut into words of this many letters.
 WORD = re.compile(r"[^\W\d_]{1,32}")
 
@@ -33,34 +35,49 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages by falling number of training words, and a row of log frequencies per word or n-gram."""
+    """What is known about words and n-grams in languages, which are sorted by falling number of training words.
+
+    ``unseen`` has the log frequency of an unseen entry in each language, by size (0 for words). An entry
+    that a language has adds a ``gain`` there. Only such pairs are kept: those of row ``r`` stand between
+    ``starts[r]`` and ``starts[r + 1]``, with their languages in ``lang``.
+    """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
-    log_frequency: np.ndarray
+    unseen: np.ndarray
+    starts: np.ndarray
+    lang: np.ndarray
+    gain: np.ndarray
+
+    def gains(self, rows: np.ndarray) -> np.ndarray:
+        """Sum of the gains of some entries in each language."""
+        first = self.starts[rows]
+        sizes = self.starts[rows + 1] - first
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.lang[at], self.gain[at], len(self.languages))
 
     def backoff(self, word: str) -> np.ndarray:
         """Mean log frequencies of the longest known n-grams of an unseen word; zeros if none is known."""
         for size in range(LONGEST_GRAM, 0, -1):
             if rows := [self.grams[g] for g in grams(word, size) if g in self.grams]:
-                return self.log_frequency[rows].mean(axis=0)
+                return self.unseen[size] + self.gains(np.array(rows)) / len(rows)
         return np.zeros(len(self.languages))
 
     def predictor(self):
         """A function from a text to its language and score."""
-        unseen = lru_cache(maxsize=1 << 16)(self.backoff)
+        backoff = lru_cache(maxsize=min(1 << 16, (1 << 22) // max(1, len(self.languages))))(self.backoff)
         row_of = self.words.get
 
         def predict(text: str | None) -> tuple[str, float]:
             if not text or not self.languages or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             words = WORD.findall(text.lower())
-            rows = [row_of(word, -1) for word in words]
-            at = np.array(rows, dtype=np.int64)
-            total = self.log_frequency[at[at >= 0]].sum(axis=0, dtype=np.float64)
+            at = np.array([row_of(word, -1) for word in words], dtype=np.int64)
+            known = at[at >= 0]
+            total = self.unseen[0] * len(known) + self.gains(known)
             for i in np.flatnonzero(at < 0):
-                total = total + unseen(words[i])
+                total = total + backoff(words[i])
             best = int(total.argmax())
             return self.languages[best], float(1 / np.exp((total - total[best]) / max(1, len(words))).sum())
 
@@ -90,18 +107,18 @@ def train(
     text: str = "text",
     lang: str = "lang",
     max_documents: int = 10_000,
-    max_words: int = 100_000,
-    max_grams: int = 100_000,
-    max_languages: int = 200,
+    max_words: int = 25_000,
+    max_grams: int = 25_000,
 ) -> LanguageModel:
     """Learn a model from labelled documents; rows without a text or a language are left out.
 
     The model is fitted on a random sample of at most about ``max_documents`` labelled rows, half of them
     dealt equally to the languages, so that small languages are learned in a corpus of any size. It keeps
-    the words and n-grams that are most frequent in any one language, so its size has a bound, too.
+    the ``max_words`` words and ``max_grams`` n-grams that are most frequent in each language, whatever
+    the number of languages.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
     n_labelled = sum(sizes.values())
     shares = {name: min(1.0, max_documents / 2 * (1 / n_labelled + 1 / (len(sizes) * n))) for name, n in sizes.items()}
     sample = labelled.sampleBy("lang", shares, seed=7) if n_labelled > max_documents else labelled
@@ -111,34 +128,32 @@ def train(
         .agg(F.sum("n").alias("n")),
         "language-counts",
     )
-    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("n"))
-    spoken = totals.where("size = 0").orderBy(F.desc("n"), "lang").limit(max_languages)
-    languages = [row["lang"] for row in spoken.collect()]
-    total = {(row["lang"], row["size"]): row["n"] for row in totals.where(F.col("lang").isin(languages)).collect()}
-    by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    in_one = F.array_max(F.array(*(F.col(f"n{i}") / F.lit(total[name, 0]) for i, name in enumerate(languages))))
-    index: dict[bool, dict[str, int]] = {}
-    parts, rows = [], 0
-    for is_word, most in ((True, max_words), (False, max_grams)):
-        if not languages:
-            index[is_word] = {}
-            continue
-        top = (
-            counts.where(F.col("size") == 0 if is_word else F.col("size") > 0)
-            .groupBy("size", "gram")
-            .agg(*by_language)
-            .orderBy(in_one.desc(), "size", "gram")
-            .limit(most)
-            .toArrow()
-            .to_pandas()
-        )
-        seen = top[[f"n{i}" for i in range(len(languages))]].to_numpy(dtype=np.float64)
-        of = np.array([[total.get((name, size), 0) for name in languages] for size in top["size"]], dtype=np.float64)
-        parts.append(np.log((seen + 0.1) / (of.reshape(seen.shape) + 0.1 * (len(top) + 1))))
-        index[is_word] = {gram: rows + i for i, gram in enumerate(top["gram"])}
-        rows += len(top)
-    frequency = np.vstack(parts).astype(np.float32) if parts else np.zeros((0, 0), dtype=np.float32)
-    return LanguageModel(languages, index[True], index[False], frequency)
+    total = {(row["lang"], row["size"]): row["n"] for row in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted((name for name, size in total if size == 0), key=lambda name: (-total[name, 0], name))
+    is_word = F.col("size") == 0
+    place = F.row_number().over(Window.partitionBy("lang", is_word).orderBy(F.desc("n"), "size", "gram"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= F.when(is_word, max_words).otherwise(max_grams))
+    top = (
+        counts.join(frequent.select("size", "gram").distinct(), ["size", "gram"], "left_semi")
+        .groupBy("size", "gram").agg(F.collect_list(F.struct("lang", "n")).alias("found"))
+        .toArrow()  # the model once
+    )
+    size, gram = top["size"].to_numpy(), top["gram"].to_pylist()
+    found = top["found"].combine_chunks()
+    number = {name: i for i, name in enumerate(languages)}
+    pairs = found.flatten()
+    kept = np.bincount(size > 0, minlength=2)
+    of = np.array([[total.get((name, n), 0) for name in languages] for n in range(LONGEST_GRAM + 1)], dtype=np.float64)
+    entries = np.where(np.arange(LONGEST_GRAM + 1) > 0, kept[1], kept[0])
+    return LanguageModel(
+        languages,
+        {gram[i]: i for i in np.flatnonzero(size == 0).tolist()},
+        {gram[i]: i for i in np.flatnonzero(size > 0).tolist()},
+        np.log(SMOOTHING / (of + SMOOTHING * (entries[:, None] + 1))),
+        np.append(0, np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64),
+        np.array([number[name] for name in pairs.field("lang").to_pylist()], dtype=np.int32),
+        np.log(pairs.field("n").to_numpy(zero_copy_only=False) / SMOOTHING + 1).astype(np.float32),
+    )
 
 
 def predict_languages(

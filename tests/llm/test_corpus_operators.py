@@ -85,6 +85,18 @@ def test_a_small_language_is_learned_in_a_large_corpus(spark):
     assert [row.language.lang for row in language_id.predict_languages(unseen, model).collect()] == ["fi", "en"]
 
 
+def test_hundreds_of_languages_are_all_learned(spark):
+    """Made-up languages: each has its own words and shares one with all others."""
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = {f"x{i}": ["".join(rng.choice(letters, 7)) for _ in range(12)] for i in range(300)}
+    rows = [(" ".join(["common", *rng.choice(own, 6)]), name) for name, own in words.items() for _ in range(4)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), max_words=13, max_grams=200)
+    predict = model.predictor()
+    assert len(model.languages) == 300
+    assert all(predict(f"common {own[0]} {own[1]} {own[2]} {own[3]}")[0] == name for name, own in words.items())
+
+
 def test_archives_round_trip(spark):
     big, other = "p" * 1200, "é\r\n\r\nWARC/1.1\r\n" * 90
     rows = [(1, "u1", big), (5, "u5", big), (5, "u5", big), (5, "u6", big), (None, "x\r\ny", big), (2, None, other), (3, "s", "short"), (4, "s", "short"), (6, "e", None)]
