@@ -1,6 +1,6 @@
-"""What happens to subjects over time: survival after a diagnosis, and monthly risk rows.
+"""What happens to subjects over time: survival after a diagnosis, monthly risk rows and returns to care.
 
-Both start from one row per subject with its index date and whether it died (``with_deaths``).
+All start from one row per subject with its index date and whether it died (``with_deaths``).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
 from cohortkit.operators.skew import salted_join
+from cohortkit.workspace import stored
 
 
 def with_deaths(index: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -74,3 +75,38 @@ def monthly_panel(events: DataFrame, subjects: DataFrame, hot: DataFrame | None
         .select("subject_id", "landmark_date", F.when(dies, 1.0).otherwise(0.0).alias("label"),
                 F.col("code").alias("feature"), "value")
     )
+
+
+def episodes(events: DataFrame, gap_days: int = 3) -> DataFrame:
+    """Episodes of care: subject_id, start_date, end_date, event_rows, codes (distinct ones).
+
+    A new episode starts on an event day more than ``gap_days`` after the subject's event day before.
+    Events are counted per day and code first, so repeated ones never reach the window over a subject.
+    """
+    days = events.groupBy("subject_id", "event_date", "code").agg(F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("subject_id").orderBy("event_date")
+    gap = F.datediff("event_date", F.lag("event_date").over(by_day))
+    opens = F.when(gap.isNull() | (gap > gap_days), F.col("event_date"))
+    return (
+        days.withColumn("opens", opens).withColumn("start_date", F.max("opens").over(by_day))
+        .groupBy("subject_id", "start_date")
+        .agg(F.max("event_date").alias("end_date"), F.sum("n").alias("event_rows"), F.count_distinct("code").alias("codes"))
+    )
+
+
+def readmissions(events: DataFrame, subjects: DataFrame, within_days: int = 30, gap_days: int = 3) -> DataFrame:
+    """Episodes up to the index date with what follows each ``within_days``: ``outcome`` is readmitted, died,
+    unknown (the data end before) or none."""
+    found = stored(episodes(events, gap_days), "episodes")
+    last_day = found.agg(F.max("end_date").alias("last_day"))
+    counted = found.join(subjects.select("subject_id", "index_date", "died"), "subject_id").where("start_date <= index_date")
+    following = F.lead("start_date").over(Window.partitionBy("subject_id").orderBy("start_date"))
+    after = lambda day: F.datediff(day, F.col("end_date"))
+    outcome = (
+        F.when(after(F.col("next_start")) <= within_days, "readmitted")
+        .when(F.col("died") & (after(F.col("index_date")) <= within_days), "died")
+        .when(after(F.col("last_day")) < within_days, "unknown")
+        .otherwise("none")
+    )
+    return counted.withColumn("next_start", following).crossJoin(F.broadcast(last_day)).select(
+        "subject_id", "start_date", "end_date", "event_rows", "codes", outcome.alias("outcome"))

@@ -33,7 +33,7 @@ def score_counts(scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_ranges(df: DataFrame, count: int) -> DataFrame:
+def with_ranges(df: DataFrame, count: int) -> DataFrame:
     """Add ``bucket``, the number of the model's bounds that are at or below ``score``.
 
     The bounds are approximate quantiles of the model's rows in ``df``, ``count`` - 1 at most.
@@ -50,7 +50,7 @@ def _with_ranges(df: DataFrame, count: int) -> DataFrame:
 
 def _curve(scores: DataFrame, ranges: int):
     """Per distinct score: model, point, threshold, fpr, tpr, pos, neg, P, N; and the totals."""
-    bucketed = stored(_with_ranges(stored(score_counts(scores), "score_counts"), ranges), "score_ranges")
+    bucketed = stored(with_ranges(stored(score_counts(scores), "score_counts"), ranges), "score_ranges")
 
     per_bucket = bucketed.groupBy("model", "bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count(F.lit(1)).alias("b_scores")
@@ -138,7 +138,7 @@ def binned_roc_auc(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     positive-negative pairs that fall in one bin with different scores, about 1 / (4 * bins *
     p * (1 - p)) for a positive share p. One pass over the rows plus windows over the bins.
     """
-    binned = _with_ranges(scores.select("model", "score", "label"), bins).groupBy("model", "bucket").agg(
+    binned = with_ranges(scores.select("model", "score", "label"), bins).groupBy("model", "bucket").agg(
         F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"))
     down = Window.partitionBy("model").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     with_above = binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(down), F.lit(0)))

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import seeded_bucket
+from cohortkit.operators import calibration as cal
 from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
 from cohortkit.operators import follow_up as fu
 from cohortkit.operators import reports as rp
 from cohortkit.operators import typing as ty
 from cohortkit.operators import vectors as ve
+from cohortkit.plans import backtest as bt
 from cohortkit.plans import build as bd
 from cohortkit.sources import tables as tb
 from cohortkit.sources.libsvm import write_libsvm
@@ -387,6 +389,13 @@ def score_new_subjects(spark: SparkSession, data_dir: str, known_before: datetim
     return rm.score_subjects(new, model)
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of all earlier years ranks the subjects of each year, by the year of their index date."""
+    s = Study(spark, data_dir)
+    years = s.index().select("subject_id", F.year("index_date").alias("index_year"))
+    return bt.yearly_backtest(s.vectors().join(years, "subject_id"), s.vocabulary.count())
+
+
 # --- stored hold-out scores -----------------------------------------------------------------
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,3 +533,14 @@ def monthly_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one model ranks the hold-out subjects better than another, for every two models."""
     return me.auc_significance(tb.holdout_scores(spark, data_dir))
+
+
+def calibrated_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of death at each score of each model."""
+    return cal.calibrate(tb.holdout_scores(spark, data_dir))
+
+
+def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's episodes of care, and whether it came back or died within 30 days of each."""
+    s = Study(spark, data_dir)
+    return fu.readmissions(s.events, fu.with_deaths(s.index(), s.outcomes))

@@ -363,3 +363,20 @@ tested AS (
 SELECT model_a, model_b, positives, negatives, auc_a, auc_b, auc_a - auc_b AS difference, std_error,
        CASE WHEN std_error > 0 THEN (auc_a - auc_b) / std_error END AS z
 FROM tested WHERE positives >= 2 AND negatives >= 2"""
+
+READMISSIONS_SQL = _q("""
+, days AS (SELECT DISTINCT subject_id, event_date AS d FROM events),
+starts AS (SELECT subject_id, d FROM days x WHERE NOT EXISTS (
+  SELECT 1 FROM days y WHERE y.subject_id = x.subject_id AND x.d - y.d BETWEEN 1 AND 3)),
+placed AS (SELECT e.subject_id, e.event_date, e.code, s.d AS start_date
+           FROM events e ASOF JOIN starts s ON e.subject_id = s.subject_id AND e.event_date >= s.d),
+episodes AS (
+  SELECT p.subject_id, start_date, max(event_date) AS end_date, count(*) AS event_rows, count(DISTINCT code) AS codes, i.index_date
+  FROM placed p JOIN idx i ON p.subject_id = i.subject_id WHERE start_date <= i.index_date
+  GROUP BY p.subject_id, start_date, i.index_date)
+SELECT subject_id, start_date, end_date, event_rows, codes,
+       CASE WHEN EXISTS (SELECT 1 FROM episodes n WHERE n.subject_id = e.subject_id AND n.start_date > e.end_date
+                         AND n.start_date - e.end_date <= 30) THEN 'readmitted'
+            WHEN subject_id IN (SELECT subject_id FROM positive) AND index_date - end_date <= 30 THEN 'died'
+            WHEN end_date + 30 > (SELECT max(event_date) FROM events) THEN 'unknown' ELSE 'none' END AS outcome
+FROM episodes e""".lstrip("\n"))

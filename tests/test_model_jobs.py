@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import calibration
 from cohortkit.operators import metrics as me
 from cohortkit.operators import models as mo
 from cohortkit.plans import catalog as c
-from cohortkit.plans import risk_model, tuning
+from cohortkit.plans import backtest, risk_model, tuning
 from cohortkit.sources import tables as tb
 from cohortkit.workspace import run_dir
 
@@ -138,3 +139,48 @@ def test_many_models_are_read_once(spark):
     want = {f"m{m}": plain_area([r[2] for r in rows if r[0] == f"m{m}"], [r[3] for r in rows if r[0] == f"m{m}"]) for m in range(40)}
     assert {r.model: r.auc for r in found.collect()} == pytest.approx(want)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3  # tables of counts, never the scores
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_calibrated_risks_equal_the_min_max_formula(spark, ranges):
+    rng = np.random.default_rng(4)
+    rows = [(name, float(s), float(rng.random() < s / 30)) for name in ("a", "b") for s in rng.integers(0, 30, 200)]
+    got = calibration.calibrate(spark.createDataFrame([*rows, ("c", -0.0, 1.0), ("c", 0.0, 0.0)], "model string, score double, label double"), ranges).collect()
+    assert [(r.score, r.subjects, r.positives, r.probability) for r in got if r.model == "c"] == [(0.0, 2, 1, 0.5)]
+    for name in ("a", "b"):
+        mine = sorted((r for r in got if r.model == name), key=lambda r: r.score)
+        by_score = defaultdict(list)
+        for model, score, label in rows:
+            if model == name:
+                by_score[score].append(label)
+        labels = [by_score[score] for score in sorted(by_score)]
+        assert [(r.subjects, r.positives) for r in mine] == [(len(x), sum(x)) for x in labels]
+        for i, row in enumerate(mine):
+            means = [min(np.mean(np.concatenate(labels[a:b])) for b in range(i + 1, len(labels) + 1)) for a in range(i + 1)]
+            assert row.probability == pytest.approx(max(means))
+
+
+def test_calibrated_risks_add_up_to_the_deaths(spark, sf001):
+    rows = c.calibrated_risks(spark, sf001).orderBy("model", "score").collect()
+    for name in {r.model for r in rows}:
+        mine = [r for r in rows if r.model == name]
+        assert sum(r.subjects * r.probability for r in mine) == pytest.approx(sum(r.positives for r in mine))
+        assert all(a.probability <= b.probability for a, b in zip(mine, mine[1:]))
+
+
+def test_a_backtest_sees_no_later_year(spark):
+    """Made-up vectors: position 0 tells the label until the last year, which turns it round."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for year in (2001, 2002, 2003, 2004):
+        for label in rng.integers(0, 2, 60).tolist():
+            rows.append((year, float(label), [0, 1], [(2.0 * label - 1) * (1 if year < 2004 else -1), float(rng.random())]))
+    rows.append((2000, 0.0, [1], [1.0]))
+    vectors = spark.createDataFrame(rows, "index_year int, label double, indices array<int>, values array<double>")
+    full = {r.index_year: r for r in backtest.yearly_backtest(vectors, 2).collect()}
+    short = {r.index_year: r for r in backtest.yearly_backtest(vectors.where("index_year < 2004"), 2).collect()}
+    assert set(full) == {2002, 2003, 2004} and set(short) == {2002, 2003}
+    assert all(short[y] == full[y] for y in short)
+    assert full[2003].auc == 1.0 and full[2004].auc == 0.0
+    assert (full[2003].train_subjects, full[2003].test_subjects) == (121, 60)
+    assert backtest.yearly_backtest(vectors.where("index_year < 2002"), 2).count() == 0

@@ -59,6 +59,7 @@ CASES = [
     ("feature_drift", c.feature_drift, rs.FEATURE_DRIFT_SQL),
     ("survival_by_diagnosis", c.survival_by_diagnosis, rs.SURVIVAL_BY_DIAGNOSIS_SQL),
     ("monthly_risk_panel", c.monthly_risk_panel, rs.MONTHLY_RISK_PANEL_SQL),
+    ("readmissions", c.readmissions, rs.READMISSIONS_SQL),
     ("auc_significance", c.auc_significance, rs.AUC_SIGNIFICANCE_SQL),
 ]
 
