@@ -50,34 +50,40 @@ class LanguageModel:
     lang: np.ndarray
     gain: np.ndarray
 
-    def gains(self, rows: np.ndarray) -> np.ndarray:
-        """Sum of the gains of some entries in each language."""
+    def gains(self, rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Sum of the gains of some entries in each language, each entry times its share."""
         first = self.starts[rows]
         sizes = self.starts[rows + 1] - first
         at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.lang[at], self.gain[at], len(self.languages))
+        return np.bincount(self.lang[at], self.gain[at] * np.repeat(shares, sizes), len(self.languages))
 
-    def backoff(self, word: str) -> np.ndarray:
-        """Mean log frequencies of the longest known n-grams of an unseen word; zeros if none is known."""
+    def backoff(self, word: str) -> tuple[int, list[int], list[float]]:
+        """Size, rows and equal shares of the longest known n-grams of an unseen word; no rows if none is known."""
         for size in range(LONGEST_GRAM, 0, -1):
             if rows := [self.grams[g] for g in grams(word, size) if g in self.grams]:
-                return self.unseen[size] + self.gains(np.array(rows)) / len(rows)
-        return np.zeros(len(self.languages))
+                return size, rows, [1 / len(rows)] * len(rows)
+        return 0, [], []
 
     def predictor(self):
         """A function from a text to its language and score."""
-        backoff = lru_cache(maxsize=min(1 << 16, (1 << 22) // max(1, len(self.languages))))(self.backoff)
+        backoff = lru_cache(maxsize=1 << 16)(self.backoff)
         row_of = self.words.get
 
         def predict(text: str | None) -> tuple[str, float]:
             if not text or not self.languages or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             words = WORD.findall(text.lower())
-            at = np.array([row_of(word, -1) for word in words], dtype=np.int64)
-            known = at[at >= 0]
-            total = self.unseen[0] * len(known) + self.gains(known)
-            for i in np.flatnonzero(at < 0):
-                total = total + backoff(words[i])
+            found = [row_of(word, -1) for word in words]
+            rows = [row for row in found if row >= 0]
+            shares, of_size = [1.0] * len(rows), [len(rows)] + [0] * LONGEST_GRAM
+            for word, row in zip(words, found):
+                if row < 0:
+                    size, parts, part_shares = backoff(word)
+                    if parts:
+                        of_size[size] += 1
+                        rows += parts
+                        shares += part_shares
+            total = np.array(of_size) @ self.unseen + self.gains(np.array(rows, dtype=np.int64), np.array(shares))
             best = int(total.argmax())
             return self.languages[best], float(1 / np.exp((total - total[best]) / max(1, len(words))).sum())
 
