@@ -35,6 +35,19 @@ def test_svm_converges_with_an_empty_row(spark):
     assert gap <= 1e-4 and rounds < 1000
 
 
+@pytest.mark.parametrize("together", [mo.ENTRIES_TOGETHER, 0])
+def test_svm_rounds_do_not_depend_on_partitions(spark, monkeypatch, together):
+    monkeypatch.setattr(mo, "ENTRIES_PER_TASK", 100)
+    monkeypatch.setattr(mo, "ENTRIES_TOGETHER", together)
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.random() < 0.3), sorted(rng.choice(40, 5, replace=False).tolist()), rng.normal(size=5).tolist()) for _ in range(400)]
+    train = spark.createDataFrame(rows, "label double, indices array<int>, values array<double>")
+    fits = [mo.linear_svm_fit(train.repartition(n), 40) for n in (1, 6)]
+    assert all(gap <= 1e-4 for _, _, gap in fits)
+    assert fits[0][1] < 100 and abs(fits[0][1] - fits[1][1]) <= 3
+    assert fits[1][0] == pytest.approx(fits[0][0], abs=0.05)
+
+
 def test_every_hot_key_is_listed(spark):
     counts = spark.range(12_000).select(F.col("id").alias("key"), F.lit(25).alias("rows"))
     assert hot_keys(counts, "key", "rows", 10).count() == 12_000
