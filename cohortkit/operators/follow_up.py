@@ -5,7 +5,7 @@ All start from one row per subject with its index date and whether it died (``wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import cohort as co
@@ -65,15 +65,23 @@ def monthly_panel(events: DataFrame, subjects: DataFrame, hot: DataFrame | None
         .groupBy("subject_id", "index_date", "family", "code", "first", "last")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total"))
     )
-    month = F.expr("INTERVAL 1 MONTH")
-    value = F.when(F.col("family") == "lab", F.sum("total") / F.sum("rows")).otherwise(F.sum("rows").cast("double"))
+    # A subject has few spans of a code, at most some for each month, so its landmarks are made from them
+    # directly: the repeated rows are never grouped again.
+    by_code = spans.groupBy("subject_id", "index_date", "family", "code").agg(
+        F.collect_list(F.struct("first", "last", "rows", F.coalesce("total", F.lit(0.0)).alias("total"))).alias("spans"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+    )
+    landmarks = by_code.withColumn("landmark_date", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))))
+    counting = F.filter("spans", lambda s: F.col("landmark_date").between(s["first"], s["last"]))
+
+    def added(field: str) -> Column:
+        return F.aggregate(counting, F.lit(0.0), lambda total, s: total + s[field])
+
+    value = F.when(F.col("family") == "lab", added("total") / added("rows")).otherwise(added("rows"))
     dies = F.datediff("index_date", "landmark_date") <= horizon_days
-    return (
-        spans.withColumn("landmark_date", F.explode(F.sequence("first", "last", month)))
-        .groupBy("subject_id", "index_date", "landmark_date", "family", "code")
-        .agg(value.alias("value"))
-        .select("subject_id", "landmark_date", F.when(dies, 1.0).otherwise(0.0).alias("label"),
-                F.col("code").alias("feature"), "value")
+    return landmarks.where(F.size(counting) > 0).select(
+        "subject_id", "landmark_date", F.when(dies, 1.0).otherwise(0.0).alias("label"),
+        F.col("code").alias("feature"), value.alias("value"),
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import parse_day, parse_value, outcome_label, view_name
+from cohortkit.operators import follow_up as fu
 from cohortkit.operators import metrics as me
 from cohortkit.operators import scaling as sc
 from cohortkit.sources.csv import default_view_name
@@ -119,3 +120,16 @@ def test_libsvm_parse_skips_blank_lines_and_zeros(spark):
     got = {r.line_no: (r.label, r.num_features, r.indices, r.values) for r in parse_libsvm(
         spark.createDataFrame(rows, "file_path string, line_no bigint, line string")).collect()}
     assert got == {1: (1.0, 7, [1, 6], [0.5, 0.001]), 3: (0.0, 7, [], [])}
+
+
+def test_monthly_landmarks_are_never_grouped(spark):
+    """Rows repeated for each month would fill a task's memory if they were grouped."""
+    day = dt.date(2012, 1, 5)
+    events = spark.createDataFrame([("a", "DIAG1", "x", day, 1.0), ("a", "LAB1", "x", day, 3.0), ("a", "LAB1", "x", dt.date(2012, 2, 9), 5.0)],
+                                   "subject_id string, code string, description string, event_date date, value double")
+    subjects = spark.createDataFrame([("a", dt.date(2012, 4, 10), True)], "subject_id string, index_date date, died boolean")
+    panel = fu.monthly_panel(events, subjects, window_days=60)
+    got = {(r.landmark_date.month, r.feature): (r.label, r.value) for r in panel.collect()}
+    assert got == {(2, "DIAG1"): (0.0, 1.0), (3, "DIAG1"): (0.0, 1.0), (2, "LAB1"): (0.0, 3.0), (3, "LAB1"): (0.0, 4.0), (4, "LAB1"): (1.0, 5.0)}
+    above = panel._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(sequence")[0]
+    assert "Aggregate" not in above
