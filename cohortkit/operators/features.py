@@ -52,7 +52,7 @@ def join_index(routed: DataFrame, index: DataFrame, hot: DataFrame | None) -> Da
     join keys by a hash of the row, and its index row is repeated once per salt value.
     """
     return salted_join(routed, index.select("subject_id", "index_date"), "subject_id", hot,
-                       ["code", "event_date", "value"])
+                       ["code", "event_date", "value"], hold_small=True)
 
 
 def window_join(routed: DataFrame, index: DataFrame, hot: DataFrame | None, window_days: int = 2000) -> DataFrame:
@@ -70,11 +70,11 @@ def observation_window(events: DataFrame, index: DataFrame, hot: DataFrame | Non
 def aggregate_window(window_rows: DataFrame, families=FAMILIES) -> DataFrame:
     """Long-form features from in-window rows: subject_id, family, feature, value.
 
-    Count families give the number of rows as a double; mean families the average value.
+    Count families give the number of rows as a double; mean families the average value. A code
+    tells its family, so rows are moved and grouped without it.
     """
-    return feature_values(window_rows.groupBy("subject_id", "family", "code").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total")
-    ), families)
+    sums = window_rows.groupBy("subject_id", "code").agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total"))
+    return feature_values(sums.withColumn("family", family_of(F.col("code"), families)), families)
 
 
 def feature_values(sums: DataFrame, families=FAMILIES) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions.parsing import parse_day, parse_value, outcome_label, view_name
+from cohortkit.operators import features as fe
 from cohortkit.operators import follow_up as fu
 from cohortkit.operators import metrics as me
 from cohortkit.operators import scaling as sc
@@ -133,3 +134,14 @@ def test_monthly_landmarks_are_never_grouped(spark):
     assert got == {(2, "DIAG1"): (0.0, 1.0), (3, "DIAG1"): (0.0, 1.0), (2, "LAB1"): (0.0, 3.0), (3, "LAB1"): (0.0, 4.0), (4, "LAB1"): (1.0, 5.0)}
     above = panel._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(sequence")[0]
     assert "Aggregate" not in above
+
+
+def test_events_are_not_sorted_to_find_their_index_date(spark):
+    events = spark.createDataFrame([("a", "DIAG1", dt.date(2020, 1, 1), 0.0), ("a", "diag1", dt.date(2020, 1, 2), 0.0), ("a", "LAB1", dt.date(2020, 1, 1), 3.0)],
+                                   "subject_id string, code string, event_date date, value double")
+    index = spark.createDataFrame([("a", dt.date(2020, 1, 3), 3)], "subject_id string, index_date date, event_rows long")
+    for hot in (None, fe.hot_subjects(index), fe.hot_subjects(index, 1)):
+        found = fe.window_features(events, index, hot)
+        assert sorted(map(tuple, found.collect())) == [("a", "diagnosis", "DIAG1", 1.0), ("a", "diagnosis", "diag1", 1.0), ("a", "lab", "LAB1", 3.0)]
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
