@@ -144,7 +144,7 @@ def stream_feature_refresh(spark: SparkSession, source_dir: str, out_dir: str, w
 
         index = _subject_days(of_touched("subjects")).where("last_event_date is not null") \
             .select("subject_id", F.coalesce("first_positive", "last_event_date").alias("index_date"), "event_rows").persist()
-        in_window = salted_join(of_touched("daily"), index.drop("event_rows"), "subject_id", fe.hot_subjects(index), ["code", "event_date"]) \
+        in_window = salted_join(of_touched("daily"), index.drop("event_rows"), "subject_id", fe.hot_subjects(index), ["code", "event_date"], hold_small=True) \
             .where(fe.in_window(window_days=window_days))
         sums = in_window.groupBy("subject_id", "family", "code").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
         write_batch(fe.feature_values(sums), f"{out_dir}/features", batch_id)
