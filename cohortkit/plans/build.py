@@ -28,7 +28,9 @@ from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
 from cohortkit.operators import typing as ty
 from cohortkit.operators import vectors as ve
+from cohortkit.operators.skew import SHUFFLE_TASKS, tasks_for
 from cohortkit.sources.libsvm import write_libsvm
+from cohortkit.workspace import setting
 
 
 @dataclass
@@ -80,7 +82,8 @@ def build_features(
 
     hot = fe.hot_subjects(index)
     feats = fe.window_features(events, index, hot, window_days, families)
-    feats.write.mode("overwrite").parquet(f"{out_dir}/features")
+    with setting(spark, SHUFFLE_TASKS, tasks_for(index)):
+        feats.write.mode("overwrite").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
 
     ve.feature_vocabulary(feats).write.mode("overwrite").parquet(f"{out_dir}/vocabulary")

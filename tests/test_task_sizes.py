@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortkit.operators import skew
 from cohortkit.operators import typing as ty
 from cohortkit.plans import catalog as c
 from cohortkit.workspace import run_dir
@@ -26,3 +27,9 @@ def test_typed_rows_are_written_with_a_file_open_for_each_status(spark, sf0001,
     ty.write_typed(ty.event_status(c.tb.raw_events(spark, sf0001)), run_dir(spark, "typed"))
     assert written["typed"][0] == 4
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_build_makes_features_in_as_many_tasks_as_the_events_need(spark, sf0001, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    built = c.bd.build_features(spark, c.tb.raw_events(spark, sf0001), c.tb.raw_outcomes(spark, sf0001), run_dir(spark, "built"))
+    assert written["/features"][1] == -(-built.events.count() // 100) > 8
