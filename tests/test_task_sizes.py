@@ -29,6 +29,14 @@ def test_typed_rows_are_written_with_a_file_open_for_each_status(spark, sf0001,
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_features_are_made_in_as_many_tasks_as_the_events_need(spark, sf0001, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    study = c.Study(spark, sf0001)
+    assert study.stored_features.count() > 0
+    assert written["study_features"][1] == -(-study.events.count() // 100) > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_build_makes_features_in_as_many_tasks_as_the_events_need(spark, sf0001, written, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     built = c.bd.build_features(spark, c.tb.raw_events(spark, sf0001), c.tb.raw_outcomes(spark, sf0001), run_dir(spark, "built"))
