@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import cohort as co
 from cohortkit.operators import features as fe
-from cohortkit.operators.skew import salted_join
-from cohortkit.workspace import stored
+from cohortkit.operators.skew import SHUFFLE_TASKS, salted_join, tasks_for
+from cohortkit.workspace import setting, stored
 
 
 def with_deaths(index: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -85,13 +85,16 @@ def monthly_panel(events: DataFrame, subjects: DataFrame, hot: DataFrame | None
     )
 
 
-def episodes(events: DataFrame, gap_days: int = 3) -> DataFrame:
+def episodes(events: DataFrame, gap_days: int = 3, tasks: int | None = None) -> DataFrame:
     """Episodes of care: subject_id, start_date, end_date, event_rows, codes (distinct ones).
 
     A new episode starts on an event day more than ``gap_days`` after the subject's event day before.
     Events are counted per day and code first, so repeated ones never reach the window over a subject.
+    Subjects are dealt to ``tasks`` tasks if given, each of which sorts its share in memory.
     """
     days = events.groupBy("subject_id", "event_date", "code").agg(F.count(F.lit(1)).alias("n"))
+    if tasks:
+        days = days.repartition(tasks, "subject_id")
     by_day = Window.partitionBy("subject_id").orderBy("event_date")
     gap = F.datediff("event_date", F.lag("event_date").over(by_day))
     opens = F.when(gap.isNull() | (gap > gap_days), F.col("event_date"))
@@ -104,8 +107,10 @@ def episodes(events: DataFrame, gap_days: int = 3) -> DataFrame:
 
 def readmissions(events: DataFrame, subjects: DataFrame, within_days: int = 30, gap_days: int = 3) -> DataFrame:
     """Episodes up to the index date with what follows each ``within_days``: ``outcome`` is readmitted, died,
-    unknown (the data end before) or none."""
-    found = stored(episodes(events, gap_days), "episodes")
+    unknown (the data end before) or none. ``subjects`` has the number of events of each, ``event_rows``."""
+    tasks = tasks_for(subjects)
+    with setting(events.sparkSession, SHUFFLE_TASKS, tasks):
+        found = stored(episodes(events, gap_days, tasks), "episodes")
     last_day = found.agg(F.max("end_date").alias("last_day"))
     counted = found.join(subjects.select("subject_id", "index_date", "died"), "subject_id").where("start_date <= index_date")
     following = F.lead("start_date").over(Window.partitionBy("subject_id").orderBy("start_date"))

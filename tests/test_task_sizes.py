@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortkit.operators import follow_up as fu
 from cohortkit.operators import skew
 from cohortkit.operators import typing as ty
 from cohortkit.plans import catalog as c
@@ -41,3 +42,11 @@ def test_build_makes_features_in_as_many_tasks_as_the_events_need(spark, sf0001,
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     built = c.bd.build_features(spark, c.tb.raw_events(spark, sf0001), c.tb.raw_outcomes(spark, sf0001), run_dir(spark, "built"))
     assert written["/features"][1] == -(-built.events.count() // 100) > 8
+
+
+def test_episodes_are_made_in_as_many_tasks_as_the_events_need(spark, sf0001, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    assert c.readmissions(spark, sf0001).count() > 0
+    events = c.Study(spark, sf0001).events
+    assert written["episodes"][1] == -(-events.count() // 100) > 8
+    assert fu.episodes(events, tasks=13).rdd.getNumPartitions() == 13
