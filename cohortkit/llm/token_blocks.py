@@ -34,7 +34,8 @@ SEGMENT_SCHEMA = "shard int, start long, doc_ids array<long>, lengths array<long
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: The character by which a byte-level vocabulary writes each byte: printable ones stand for themselves.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+BYTE_CHARACTERS[[b for b in range(256) if b not in PRINTABLE]] = np.arange(256, 512 - len(PRINTABLE))
 
 
 def text_encoder(tokenizer_file: str) -> TextEncoder:
@@ -46,7 +47,8 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
 
     def encode_words(words: list[str]) -> list[bytes]:
         # Byte 255 is in no UTF-8 text, so it can stand between words.
-        written = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(BYTE_CHARACTERS).split("\xff")
+        data = np.frombuffer(b"\xff".join(map(str.encode, words)), dtype=np.uint8)
+        written = BYTE_CHARACTERS[data].tobytes().decode("utf-16-le").split("\xff")
         ids, ends = [], [0]
         for word in written:
             ids += [token.id for token in tokenize(word)]

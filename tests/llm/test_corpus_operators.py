@@ -184,6 +184,15 @@ def test_token_blocks(spark, docs, none):
     assert token_blocks.read_documents(spark, folder).count() == 0
 
 
+def test_words_of_all_bytes_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    texts = ["", "".join(map(chr, range(0x3000))), " ".join(map(chr, [*range(0x3000, 0xD800, 7), *range(0x10000, 0x110000, 999)]))]
+    got = token_blocks.text_encoder(tokenizer("byte_bpe_50k.json")).encode(texts)
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in got] == [plain.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_byte_bpe_equals_the_library(docs, none):
     import tiktoken
 
